@@ -37,6 +37,7 @@ class IngestOutputs:
     pages: DataFrame             # page-store rows to append
     events: DataFrame            # event documents to append
     ratings: DataFrame           # rating assignments for stored pages
+    code_ratings: DataFrame      # rating assignments for bookings of this or earlier passes, by code
     unmatched_reviews: DataFrame
     triage: DataFrame            # relabelled unread inbox mail
     acknowledged: DataFrame      # processed reservation and review mail without UNREAD
@@ -153,6 +154,9 @@ def booking_ingest(
         pages=page_sink.booking_pages_write(new, run_ts),
         events=documents,
         ratings=assignments.where(F.col("page_id").isNotNull()),
+        code_ratings=assignments.where(F.col("page_id").isNull()).select(
+            "confirmation_code", "rating", "review_message_id", "review_seq"
+        ),
         unmatched_reviews=unmatched,
         triage=triage,
         acknowledged=processed,

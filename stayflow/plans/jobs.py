@@ -8,15 +8,19 @@ year, the run timestamp) have defaults here.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.operators import analytics, blocked, bookings, calendar, extract, mail, quality, ratings
 from stayflow.plans import ingest
-from stayflow.session import use_utc
+from stayflow.session import checkpoint_root, fresh_subdir, use_utc
 from stayflow.sinks import pages as page_sink
 from stayflow.sources import ical, pages
-from stayflow.sources.tables import Tables
+from stayflow.sources.tables import Tables, table_path
+from stayflow.streaming import blocked_stream as blocked_streaming
+from stayflow.streaming import booking_stream as booking_streaming
 
 # Arrival year the dashboard reports on unless told otherwise.
 REPORT_YEAR = 2024
@@ -499,3 +503,35 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         count_of(periods).alias("blocked_events"),
         count_of(inserted).alias("inserted_periods"),
     )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def blocked_stream(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the feed stream over every snapshot file and return the periods it stored.
+
+    Stores and checkpoint live in a fresh folder under ``spark.checkpoint.dir``.
+    """
+    t = _tables(spark, tables_dir)
+    root = fresh_subdir(checkpoint_root(spark), "blocked-stream")
+    blocked_streaming.run_blocked_stream(
+        spark, table_path(tables_dir, "ical_feeds"), t.blocked_pages,
+        os.path.join(root, "store"), os.path.join(root, "checkpoint"), run_ts,
+    )
+    return blocked_streaming.stored_stream_periods(spark, os.path.join(root, "store"))
+
+
+def booking_stream(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Run the mail stream over every message file and return the bookings it stored.
+
+    Stores and checkpoint live in a fresh folder under ``spark.checkpoint.dir``.
+    """
+    t = _tables(spark, tables_dir)
+    root = fresh_subdir(checkpoint_root(spark), "booking-stream")
+    booking_streaming.run_booking_stream(
+        spark, table_path(tables_dir, "mail_messages"), t.mail_labels, t.booking_pages,
+        t.calendar_events, t.calendars, t.listings,
+        os.path.join(root, "store"), os.path.join(root, "checkpoint"), run_ts,
+    )
+    return booking_streaming.stored_stream_bookings(spark, os.path.join(root, "store"))

@@ -39,20 +39,21 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Stream checkpoints and lineage cuts go there. On a cluster the setting
-    must point at shared storage; the jobs never fall back to a local
-    temporary folder on their own.
+    Stream checkpoints and lineage cuts go there. When the setting is absent
+    and the session runs on a local master (tests, a laptop), a scratch
+    folder is configured; on a cluster an absent setting is an error, since
+    a machine-local folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder before running streaming jobs"
-        )
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder before running streaming jobs")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Set a local checkpoint folder only when none is configured (local runs and tests)."""
+    """Set a scratch checkpoint folder only when none is configured (local runs and tests)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="stayflow-ckpt-")
