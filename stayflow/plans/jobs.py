@@ -453,8 +453,13 @@ def listing_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _ingest(t: Tables, run_ts: str = DEFAULT_RUN_TS) -> ingest.IngestOutputs:
+    # The checked extraction feeds many branches of the flow; persisting it makes
+    # them share one computation (lost blocks are recomputed from lineage).
+    classified = mail.classify(ingest.in_scope_messages(t.mail_messages, t.mail_labels))
+    checked = ingest.extract_checked(classified).persist()
     return ingest.booking_ingest(
-        t.mail_messages, t.mail_labels, t.booking_pages, t.calendar_events, t.calendars, t.listings, run_ts
+        t.mail_messages, t.mail_labels, t.booking_pages, t.calendar_events, t.calendars, t.listings, run_ts,
+        checked=checked,
     )
 
 
