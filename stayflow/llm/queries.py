@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.llm import byte_bpe, line_dedup, mixing
+from stayflow.llm import byte_bpe, licenses, line_dedup, mixing, secret_scan, toxicity
+from stayflow.llm import token_counts as token_counting
 from stayflow.sources.tables import table_path
 
 
@@ -37,3 +38,31 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(decoded, 256).alias("decoded_sha256"),
     )
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of each document under a unigram vocabulary, and the score of the segmentation."""
+    return token_counting.count_tokens(documents(spark, tables_dir), token_counting.read_pieces())
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of known secret forms, a digest of their spans, and all spans found."""
+    found = secret_scan.find_secrets(documents(spark, tables_dir))
+    kinds = F.array(*map(F.lit, secret_scan.KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", kinds[x["kind"]], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("known", lambda x: x["kind"] == secret_scan.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(listed(F.col("known")), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document; labels of held-out documents are not learned from."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    model = toxicity.ToxicityModel(docs, spark.read.parquet(table_path(tables_dir, "labels")))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of licence names and labels of licence notices in each document."""
+    return licenses.find_licenses(documents(spark, tables_dir))
