@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.llm import byte_bpe, licenses, line_dedup, mixing, secret_scan, toxicity
+from stayflow.llm import byte_bpe, fingerprints, jaccard_join, licenses, line_dedup, metric_search, mixing, secret_scan, toxicity
 from stayflow.llm import token_counts as token_counting
 from stayflow.sources.tables import table_path
 
@@ -66,3 +66,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of licence names and labels of licence notices in each document."""
     return licenses.find_licenses(documents(spark, tables_dir))
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited text, and how alike they are."""
+    return fingerprints.fingerprint_edits(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    rows = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return metric_search.top_inner_products(rows, F.col("vec_id") % 50 == 0)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of each document's set of five-word runs, and the group of near copies it belongs to."""
+    return jaccard_join.group_similar(documents(spark, tables_dir))

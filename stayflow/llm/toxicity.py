@@ -58,8 +58,8 @@ def learn_lexicon(labelled: DataFrame, least_contexts: int = 8, least_weight: fl
     return {r.word: r.weight for r in terms.orderBy(F.desc("weight"), "word").limit(most_terms).collect()}
 
 
-def lexicon_hits(docs: DataFrame, lexicon: dict[str, float], harmless: tuple[str, ...] = HARMLESS) -> DataFrame:
-    """The columns of docs but text, with hits (summed weights of the terms found) and n_words."""
+def lexicon_hits(docs: DataFrame, lexicon: dict[str, float], keep_text: bool = False, harmless: tuple[str, ...] = HARMLESS) -> DataFrame:
+    """The columns of docs, text only if asked for, with hits (summed weights of the terms found) and n_words."""
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, harmless))  # at most most_terms words
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +80,11 @@ def lexicon_hits(docs: DataFrame, lexicon: dict[str, float], harmless: tuple[str
 
         for batch in batches:
             texts = [x or "" for x in batch.column("text").to_pylist()]
-            names = [c for c in batch.schema.names if c != "text"]
+            names = [c for c in batch.schema.names if keep_text or c != "text"]
             new = [pa.array([float(hits(fold(x))) for x in texts], pa.float64()), pa.array([len(x.split()) for x in texts], pa.int64())]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *new], [*names, "hits", "n_words"])
 
-    fields = [f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text"]
+    fields = [f"`{name}` {kind}" for name, kind in docs.dtypes if keep_text or name != "text"]
     return docs.mapInArrow(search, ", ".join([*fields, "hits double", "n_words long"]))
 
 
@@ -113,13 +113,20 @@ class ToxicityModel:
     def _features(hits: DataFrame) -> DataFrame:
         return hits.withColumn("strength", F.log1p("hits")).withColumn("length", F.log1p("n_words"))
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The columns of docs but text, with score from 0 to 1.
+    def score(self, docs: DataFrame, keep_text: bool = False) -> DataFrame:
+        """The columns of docs, text only if asked for, with score from 0 to 1.
 
-        A text without any term of the lexicon, such as a null or empty one, scores at most what the
-        curve gives to no hits. Without usable labels every score is 0.
+        A text without any term of the lexicon, such as a null or empty one, scores what the curve gives
+        to no hits. Without usable labels every score is 0. Repeated rows are all returned, and an empty
+        table gives an empty result. Columns of docs named score, hits, n_words, strength or length are
+        left out.
         """
         a, b, c = self.curve
-        rows = self._features(lexicon_hits(docs, self.lexicon))
+        rows = self._features(lexicon_hits(docs.drop("score", "hits", "n_words", "strength", "length"), self.lexicon, keep_text))
         curve = 1 / (1 + F.exp(-(F.col("strength") * a + F.col("length") * b + c)))
         return rows.withColumn("score", F.round(curve, 6)).drop("strength", "length", "hits", "n_words")
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The documents that score below the threshold."""
+    return ToxicityModel(docs, labels).score(docs, keep_text=True).where(F.col("score") < threshold).select(*docs.columns)
