@@ -194,8 +194,11 @@ def may_link(a: Column, b: Column) -> Column:
     return F.least(left(a), left(b)) * SHARED >= (size(a) + size(b)) * SIZES
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose sets are alike, by their whole texts."""
+def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) whose sets are alike, by their whole texts.
+
+    nodes has (node, doc_id) for each document. Only texts that occur in a pair are fetched.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre = np.empty(0, np.uint64)
@@ -210,6 +213,9 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
                     linked.append(not is_centre and fits and SHARED * len(np.intersect1d(small, large, assume_unique=True)) >= SIZES * (len(small) + len(large)))
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("node")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = staged(wanted.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"), "pair-nodes")
+    texts = staged(_texts_of(docs, wanted, k), "pair-texts")
     crowds = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("long").alias("parts"))
     members = pairs.join(crowds, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("node"), F.lit(False).alias("is_centre"))
     centres = crowds.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("node"), F.lit(True).alias("is_centre"))
@@ -251,12 +257,10 @@ def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
 
     common_elements = common["element"].to_numpy(np.int64).view(np.uint64)
     lists = staged(shared_lists(postings(docs, k, common_elements, light)), "shingle-lists")
-    chosen = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(lists.select("node").distinct(), "node")
-    texts = staged(_texts_of(docs, chosen, k), "shingle-texts").dropDuplicates(["node"])
 
     stars = lists.where((F.col("centre") != F.col("node")) & may_link(F.col("place"), F.col("centre_place")))
     stars = staged(stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "star-pairs")
-    links = staged(linked_pairs(stars, texts, k), "star-links")
+    links = staged(linked_pairs(stars, docs, nodes, k), "star-links")
     groups = connected_components(links)
 
     # Rows of a list that agree in group, size and rank meet others in the same way: one stands for all.
@@ -270,7 +274,7 @@ def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
     pairs = reduce(lambda df, s: df.join(side(s), ["key", f"{s}_place", f"{s}_group"]), "xy", met)
     pairs = pairs.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = staged(linked_pairs(staged(pairs.join(tested, ["a", "b"], "left_anti"), "other-pairs"), texts, k), "other-links")
+    more = staged(linked_pairs(staged(pairs.join(tested, ["a", "b"], "left_anti"), "other-pairs"), docs, nodes, k), "other-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
