@@ -18,6 +18,7 @@ from hashlib import blake2b
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,10 @@ SLICE_BYTES = 4 << 20
 #: Common elements whose frequency orders all sets; all others count as equally rare.
 COMMON_ELEMENTS = 400_000
 LARGEST_LIGHT_SET = 64
+#: Elements among which a task looks for repeated ones.
+COUNTED_TOGETHER = 4_000_000
+#: Bits of the filter that keeps most unwanted texts out of the shuffle: 8 MB at any size of input.
+FILTER_BITS = 1 << 26
 #: Documents compared with one other in a single task.
 COMPARED_TOGETHER = 1_000
 
@@ -76,16 +81,26 @@ def _longs(*columns) -> list[pa.Array]:
 def summarise(docs: DataFrame, k: int) -> DataFrame:
     """Rows (kind 0, doc_id, node, size) for documents and (kind 1, element, count, null) for repeated elements."""
 
+    names = ["kind", "a", "b", "c"]
+
+    def repeated(sets: list[np.ndarray]) -> pa.RecordBatch:
+        elements, counts = np.unique(np.concatenate(sets), return_counts=True)
+        elements, counts = elements[counts > 1], counts[counts > 1]
+        return pa.RecordBatch.from_arrays([pa.array(np.ones(len(counts), np.int32)), *_longs(elements, counts), pa.nulls(len(counts), pa.int64())], names)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["kind", "a", "b", "c"]
+        held: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch):
                 sets = shingle_sets(part.column("text"), k)
                 nodes, sizes = [set_name(s) if len(s) else None for s in sets], [len(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([pa.array([0] * len(sets), pa.int32()), part.column("doc_id"), *_longs(nodes, sizes)], names)
-                elements, counts = np.unique(np.concatenate(sets), return_counts=True)
-                elements, counts = elements[counts > 1], counts[counts > 1]
-                yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(counts), np.int32)), *_longs(elements, counts), pa.nulls(len(counts), pa.int64())], names)
+                held.append(np.concatenate(sets))
+                if sum(map(len, held)) >= COUNTED_TOGETHER:
+                    yield repeated(held)
+                    held = []
+        if held:
+            yield repeated(held)
 
     return docs.select("doc_id", "text").mapInArrow(scan, "kind int, a long, b long, c long")
 
@@ -223,8 +238,25 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) ->
     return rows.select("a", "node", "is_centre", "text").mapInArrow(compare, "a long, b long")
 
 
+def _may_be_wanted(doc_id: Column, wanted: DataFrame) -> Column:
+    """False only for ids that wanted lacks, by one bit for each id."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    blocks = wanted.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    bits = np.zeros((FILTER_BITS // 32_768, 4_096), np.uint8)
+    for row in blocks.toLocalIterator():  # at most 2,048 blocks
+        bits[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    shared = wanted.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return is_set(F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)))
+
+
 def _texts_of(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """(node, text) with one text for each of the nodes (node, doc_id)."""
+    """(node, text) with a text for each of the nodes (node, doc_id)."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +264,7 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
                 same = [set_name(s) == node for s, node in zip(shingle_sets(part.column("text"), k), part.column("node").to_pylist(), strict=True)]
                 yield part.select(["node", "text"]).filter(pa.array(same, pa.bool_()))
 
-    own = docs.select(F.col("doc_id").alias("own_id"), "text")
+    own = docs.select(F.col("doc_id").alias("own_id"), "text").where(_may_be_wanted(docs["doc_id"], nodes))
     return own.join(nodes, F.col("own_id").eqNullSafe(F.col("doc_id"))).select("node", "text").mapInArrow(check, "node long, text string")
 
 
