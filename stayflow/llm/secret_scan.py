@@ -57,9 +57,9 @@ def _normal_tail(z: float) -> float:
 
 
 def randomness(run: str) -> float:
-    """Probability that a random string of the run's encoding looks less random; 0 for ordered text."""
+    """Probability that a random string of the run's encoding looks less random; 0 for ordered or very short text."""
     places = next((p for p in PLACES.values() if all(c in p for c in run)), None)
-    if places is None:
+    if places is None or len(run) < 8:
         return 0.0
     size, n = max(places.values()) + 1, len(run)
     values = [places[c] for c in run]
