@@ -1,4 +1,4 @@
-"""String helpers: Unicode-aware trimming, first-match extraction, blanks."""
+"""String helpers: Unicode-aware trimming, text after a phrase, blanks."""
 
 from __future__ import annotations
 
@@ -20,18 +20,9 @@ def blank_to_null(col: Column) -> Column:
     return F.nullif(col, F.lit(""))
 
 
-def first_match(text: Column, pattern: str) -> Column:
-    """The whole first match of ``pattern`` in ``text``, null when there is none.
-
-    Extracting the full match once and reading groups from that short string
-    avoids rescanning a long text once per group.
-    """
-    return blank_to_null(F.regexp_extract(text, pattern, 0))
-
-
-def group(match: Column, pattern: str, index: int) -> Column:
-    """Group ``index`` of ``pattern`` applied to an already matched string; null if empty."""
-    return blank_to_null(F.regexp_extract(match, pattern, index))
+def after_phrase(text: Column, phrase: str) -> Column:
+    """What follows the first place of ``phrase`` in any case; null without it."""
+    return F.get(F.split(text, rf"(?iu)\Q{phrase}\E", 2), F.lit(1))
 
 
 def normalise_line_ends(text: Column) -> Column:

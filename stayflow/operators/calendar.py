@@ -344,7 +344,12 @@ def events_purge(events: DataFrame) -> DataFrame:
 
 
 def events_delete(events: DataFrame, codes: DataFrame) -> DataFrame:
-    """Distinct events left after deleting those whose summary contains one of its listing's codes."""
+    """Keys of the events left after deleting those whose summary contains one of its listing's codes."""
+    return events_left(events, codes).select(*EVENT_COLUMNS)
+
+
+def events_left(events: DataFrame, codes: DataFrame) -> DataFrame:
+    """Whole distinct events whose summary contains none of its listing's codes; a null summary has none."""
     distinct_events = events.distinct()
     wanted = codes.select("listing_id", "confirmation_code").where(
         F.col("confirmation_code").isNotNull() & (ustrip(F.col("confirmation_code")) != "")
@@ -362,7 +367,7 @@ def events_delete(events: DataFrame, codes: DataFrame) -> DataFrame:
             ["listing_id", "_summary"],
             "left_anti",
         )
-        .select(*EVENT_COLUMNS)
+        .select(*events.columns)
     )
 
 

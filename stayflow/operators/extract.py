@@ -1,14 +1,15 @@
 """Booking extraction from confirmation mail bodies.
 
-Twelve rules, each with a French and an English layout, pick the stay
-dates, party, confirmation code, amounts and guest location out of the
-decoded plain-text body. Line ends are normalised to LF first, so CRLF,
-CR and LF mails read alike. Each rule scans the body once for its whole
-first match; the groups are then read from that short matched string.
+A body is read as paragraphs. Most values stand in the paragraph after their
+label, so each field is a label, the form that its value must have, and one of
+a few parsers (date, count, amount) that both languages share. Line ends are
+normalised to LF first, so CRLF, CR and LF mails read alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,76 +20,35 @@ from stayflow.functions.dates import (
     make_date,
     month_lookup,
 )
-from stayflow.functions.text import blank_to_null, first_match, group, normalise_line_ends, ustrip
+from stayflow.functions.text import after_phrase, blank_to_null, normalise_line_ends, ustrip
 from stayflow.operators import mail
 
-# An amount: digits, dots, commas and U+202F thousands separators.
-_AMT = r"[\d,.\x{202F}]+"
-
-_FR_MONTHS = "janv|févr|mars|avr|mai|juin|juil|août|sept|oct|nov|déc"
-_EN_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-
-# Guest location: an image name ending in "bec06f.jpg]", then "[<city>, ]<country>",
-# a blank line and a non-space; city and country are Latin-1 letters and spaces.
-_LOCATION = (
-    r"(?U)[0-9a-zA-Z-]+bec06f\.jpg\]\s*(?:([A-Za-zÀ-ÖØ-öø-ÿ\s]+),\s*)?"
-    r"([A-Za-zÀ-ÖØ-öø-ÿ\s]{1,20})\n\n\S"
-)
-
-# The twelve rules as (French layout, English layout), written for LF line ends.
-RULES: dict[str, tuple[str, str]] = {
-    "arrival_date": (
-        rf"(?U)Arrivée\n\n(\w{{3}})\.\s(\d{{1,2}})\s({_FR_MONTHS})(?:\.?\s(\d{{4}}))?",
-        rf"(?U)Check-in\n\n(\w{{3}}),\s(\d{{1,2}})\s({_EN_MONTHS})(?:\.?\s(\d{{4}}))?",
-    ),
-    "departure_date": (
-        rf"(?U)Départ\n\n(\w{{3}})\.\s(\d{{1,2}})\s({_FR_MONTHS})(?:\.?\s(\d{{4}}))?",
-        rf"(?U)Checkout\n\n(\w{{3}}),\s(\d{{1,2}})\s({_EN_MONTHS})(?:\.?\s(\d{{4}}))?",
-    ),
-    "number_of_guests": (
-        r"(?U)Voyageurs\n\n(\d{1,2})\s(?:adultes|adulte)(?:,\s(\d{1,2}))?",
-        r"(?U)Guests\n\n(\d{1,2})\s(?:adults|adult)(?:,\s(\d{1,2}))?",
-    ),
-    "confirmation_code": (
-        r"(?U)Code\sde\sconfirmation\n\n(\w{10})",
-        r"(?U)Confirmation\scode\n\n(\w{10})",
-    ),
-    "price_by_night_guest": (
-        rf"(?U)Le\svoyageur\sa\spayé\n\n({_AMT})\s€\sx\s(\d{{1,2}})\snuits?\n\n({_AMT})\s€",
-        rf"(?U)Guest\spaid\n\n€\s({_AMT})\sx\s(\d{{1,2}})\snights?\n\n€\s({_AMT})",
-    ),
-    "cleaning_fee": (
-        rf"(?iU)Frais de ménage\s*(?:pour les séjours courte durée\s*)?\n\s*({_AMT}) €",
-        rf"(?iU)Cleaning\sfee\n\n€\s({_AMT})",
-    ),
-    "guest_service_fee": (
-        rf"(?U)Frais\sde\sservice\svoyageur\n\n({_AMT})\s€",
-        rf"(?U)Guest\sservice\sfee\n\n€\s({_AMT})",
-    ),
-    "host_service_fee": (
-        rf"(?U)service(?:\shôte\s\((\d.\d\s%)\s\+\sTVA\))?\n\n(-{_AMT})\s€",
-        rf"(?U)fee(?:\s\((\d.\d%)\s\+\sVAT\))?\n\n(-€\s{_AMT})",
-    ),
-    "tourist_tax": (
-        rf"(?U)Taxes de séjour\s*\n\s*({_AMT})\s€",
-        rf"(?U)\s€\s({_AMT})\sin\sOccupancy\sTaxes\.",
-    ),
-    "host_payout": (
-        rf"(?U)(?:gagnez|EUR\))\n({_AMT})\s€\n\n(?:Votre|L'argent)",
-        rf"(?U)(?:earn|EUR\))\n€\s({_AMT})\n\n(?:The|Your)",
-    ),
-    "guest_payout": (
-        rf"(?U)Total\s\(EUR\)\n({_AMT})\s?€\nVersement",
-        rf"(?U)Total\s\(EUR\)\n€\s?({_AMT})\nHost\spayout",
-    ),
-    "guest_location": (_LOCATION, _LOCATION),
+AMOUNT = r"[\d,.\x{202F}]+"
+EUROS = {"fr": rf"{AMOUNT}\s€", "en": rf"€\s{AMOUNT}"}
+DATE = {
+    "fr": rf"\w{{3}}\.\s\d{{1,2}}\s(?:{'|'.join(FRENCH_SHORT_MONTHS)})",
+    "en": rf"\w{{3}},\s\d{{1,2}}\s(?:{'|'.join(ENGLISH_SHORT_MONTHS)})",
+}
+PARTY = {"fr": r"\d{1,2}\sadulte", "en": r"\d{1,2}\sadult"}
+CODE = {"fr": r"\w{10}", "en": r"\w{10}"}
+STAY_PRICE = {"fr": rf"{EUROS['fr']}\sx\s\d{{1,2}}\snuit", "en": rf"{EUROS['en']}\sx\s\d{{1,2}}\snight"}
+REFUND = {"fr": rf"-{AMOUNT}\s€", "en": rf"-€\s{AMOUNT}"}
+
+#: Field: last words of the label's paragraph (French, English), and form of the next paragraph.
+LABELLED: dict[str, tuple[str, str, dict[str, str]]] = {
+    "arrival_date": ("Arrivée", "Check-in", DATE),
+    "departure_date": ("Départ", "Checkout", DATE),
+    "number_of_guests": ("Voyageurs", "Guests", PARTY),
+    "confirmation_code": ("Code de confirmation", "Confirmation code", CODE),
+    "price_by_night_guest": ("Le voyageur a payé", "Guest paid", STAY_PRICE),
+    "cleaning_fee": ("Frais de ménage", "Cleaning fee", EUROS),
+    "guest_service_fee": ("Frais de service voyageur", "Guest service fee", EUROS),
+    "host_service_fee": (r"service(?: hôte \(\d.\d % \+ TVA\))?", r"fee(?: \(\d.\d% \+ VAT\))?", REFUND),
 }
 
-# Subject rule for the booking name: a confirmation phrase, separators, the
-# name, white space and "arrive"; every "TR :" is removed first.
-BOOKING_NAME = (
-    r"(?iU)(Réservation confirmée|Reservation confirmed)\s*[:\-\x{2013}\x{2014}\x{00A0}]+\s*(.*?)\s+(?:arrive|arrives)"
-)
+LETTERS = r"[A-Za-zÀ-ÖØ-öø-ÿ\s]"
+#: The guest's picture; the place stands behind it.
+PICTURE = "bec06f.jpg]"
 
 EXTRACT_COLUMNS = [
     "listing_id", "seq", "message_id", "language", "confirmation_code", "name", "mail_date",
@@ -103,88 +63,148 @@ def _m(rule: str) -> str:
     return f"_m_{rule}"
 
 
-# Rules whose groups may carry surrounding white space that must be stripped.
-_STRIPPED = {"guest_location", "host_service_fee"}
+def reservation_mails(messages: DataFrame) -> DataFrame:
+    """Messages whose subject classes them as reservations, with language and mail date.
 
+    Repeated rows are still there: they are removed once the large bodies are gone.
+    """
+    classified = mail.classify(mail.message_fields(messages)).where(F.col("class") == "reservation")
+    return mail.with_language_and_date(mail.decode_fields(classified.drop("class", "full_name", "rating")))
 
-def _g(rule: str, index: int) -> Column:
-    """Group ``index`` of ``rule`` read from its stored match, in the mail's language."""
-    fr, en = RULES[rule]
-    m = F.col(_m(rule))
-    value = group(m, fr, index) if fr == en else F.when(
-        F.col("language") == "fr", group(m, fr, index)
-    ).otherwise(group(m, en, index))
-    return ustrip(value) if rule in _STRIPPED else value
 
+def paragraphs(body: Column) -> Column:
+    """The body's paragraphs, each with the two after it."""
+    texts = F.split(normalise_line_ends(body), "\n\n")
+    count = F.size(texts)
+    zipped = F.arrays_zip(texts, F.slice(texts, 2, count), F.slice(texts, 3, count))
+    return F.transform(zipped, lambda p: F.struct(p["0"].alias("text"), p["1"].alias("next"), p["2"].alias("after")))
 
-def reservation_mails(messages: DataFrame) -> DataFrame:
-    """Distinct messages whose subject classes them as reservations, with language and mail date."""
-    decoded = mail.decode(messages)
-    classified = mail.classify(decoded).where(F.col("class") == "reservation")
-    return mail.with_language_and_date(classified)
+
+def _ends(text: Column, words: str) -> Column:
+    return text.rlike(rf"(?U)(?:{words})\s*\z")
+
+
+def _starts(text: Column, form: str) -> Column:
+    return text.rlike(rf"(?U)\A\s*(?:{form})")
+
+
+def _labelled(rule: str, lang: str) -> Callable[[Column], Column]:
+    french, english, forms = LABELLED[rule]
+    label = french if lang == "fr" else english
+
+    def fits(p: Column) -> Column:
+        found = _ends(p["text"], label) & _starts(p["next"], forms[lang])
+        return found & _starts(p["after"], EUROS[lang]) if rule == "price_by_night_guest" else found
+
+    return fits
+
+
+def _tourist_tax(lang: str) -> Callable[[Column], Column]:
+    if lang == "en":
+        return lambda p: p["text"].rlike(rf"(?U)\s{EUROS['en']}\sin\sOccupancy\sTaxes\.")
+    return lambda p: _ends(p["text"], "Taxes de séjour") & _starts(p["next"], EUROS["fr"])
+
+
+def _cleaning_fee(lang: str) -> Callable[[Column], Column]:
+    """The paragraph after the label; the fee for short stays stands right under its label."""
+    after = _labelled("cleaning_fee", lang)
+    return lambda p: after(p) | _ends(p["text"], rf"Frais de ménage pour les séjours courte durée\s*\n\s*{EUROS['fr']}")
+
+
+def _host_payout(lang: str) -> Callable[[Column], Column]:
+    """The last line of a paragraph, under the words for earnings and before the word on the transfer."""
+    words, then = (("gagnez", "Votre|L'argent") if lang == "fr" else ("earn", "The|Your"))
+    return lambda p: _ends(p["text"], rf"(?:{words}|EUR\))\n{EUROS[lang]}") & _starts(p["next"], then)
+
+
+def _guest_payout(lang: str) -> Callable[[Column], Column]:
+    then = "Versement" if lang == "fr" else "Host payout"
+    return lambda p: p["text"].rlike(rf"(?U)Total\s\(EUR\)\n[€\s]*{AMOUNT}[€\s]*\n{then}")
+
+
+def _guest_location(lang: str) -> Callable[[Column], Column]:
+    place = lambda p: F.substring_index(p["text"], PICTURE, -1)
+    return lambda p: p["text"].contains(PICTURE) & place(p).rlike(rf"(?U)\A\s*(?:{LETTERS}+,\s*)?{LETTERS}{{1,20}}\z") & p["next"].rlike(r"(?U)\A\S")
+
+
+#: Every field with the test for its paragraph in a language.
+RULES: dict[str, Callable[[str], Callable[[Column], Column]]] = {
+    **{rule: (lambda lang, rule=rule: _labelled(rule, lang)) for rule in LABELLED},
+    "cleaning_fee": _cleaning_fee,
+    "tourist_tax": _tourist_tax,
+    "host_payout": _host_payout,
+    "guest_payout": _guest_payout,
+    "guest_location": _guest_location,
+}
 
 
 def match_rules(reservations: DataFrame) -> DataFrame:
-    """Add the first match of each of the twelve rules (null when absent) for fr and en mail."""
-    body = normalise_line_ends(F.col("body"))
+    """Add the first paragraph that fits each field (null when absent) for fr and en mail."""
+    first = lambda fits: F.get(F.filter("_paragraphs", fits), F.lit(0))
     lang = F.col("language")
-    matches = {}
-    for rule, (fr, en) in RULES.items():
-        matches[_m(rule)] = F.when(lang == "fr", first_match(body, fr)).when(
-            lang == "en", first_match(body, en)
-        )
-    return reservations.withColumns(matches)
+    matches = {_m(rule): F.when(lang == "fr", first(fits("fr"))).when(lang == "en", first(fits("en"))) for rule, fits in RULES.items()}
+    return reservations.withColumn("_paragraphs", paragraphs(F.col("body"))).withColumns(matches).drop("_paragraphs")
 
 
 def _stay_date(rule: str) -> tuple[Column, Column]:
-    lang = F.col("language")
-    month_num = F.when(
-        lang == "fr", F.try_element_at(month_lookup(FRENCH_SHORT_MONTHS), _g(rule, 3))
-    ).otherwise(F.try_element_at(month_lookup(ENGLISH_SHORT_MONTHS), _g(rule, 3)))
-    year = F.coalesce(_g(rule, 4), F.year("mail_date").cast("string"))
-    day = make_date(year, month_num, _g(rule, 2))
-    weekday = F.when(day.isNotNull(), _g(rule, 1))
-    return weekday, day
+    """Weekday and date from "<weekday> <day> <month> [<year>]", whatever stands between them."""
+    words = F.split(F.col(_m(rule))["next"], r"(?U)[\s.,]+")
+    word = lambda at: F.get(words, F.lit(at))
+    month = F.try_element_at(month_lookup(FRENCH_SHORT_MONTHS | ENGLISH_SHORT_MONTHS), word(2))
+    year = F.when(word(3).rlike(r"\A\d{4}"), F.left(word(3), F.lit(4)))
+    day = make_date(F.coalesce(year, F.year("mail_date").cast("string")), month, word(1))
+    return F.when(day.isNotNull(), word(0)), day
 
 
 def booking_name(subject: Column) -> Column:
-    """Guest name from a confirmation subject; null when the rule misses or the name is empty."""
+    """Guest name from a confirmation subject; null when there is none before "arrive"."""
     cleaned = ustrip(F.replace(F.coalesce(subject, F.lit("")), F.lit("TR :"), F.lit("")))
-    return blank_to_null(ustrip(F.regexp_extract(cleaned, BOOKING_NAME, 2)))
+    rest = F.coalesce(after_phrase(cleaned, "Réservation confirmée"), after_phrase(cleaned, "Reservation confirmed"))
+    marks = r":\-\x{2013}\x{2014}\x{00A0}"
+    name = F.split(F.regexp_replace(rest, rf"(?U)\A[\s{marks}]+", ""), r"(?iU)\s+arrive", 2)
+    return F.when(rest.rlike(rf"(?U)\A\s*[{marks}]") & (F.size(name) == 2), blank_to_null(ustrip(name[0])))
+
+
+def _amount(text: Column) -> Column:
+    """The first amount of money in a short text."""
+    return amount_or_zero(F.regexp_extract(text, rf"-?[€\s]*{AMOUNT}", 0))
 
 
 def extracted_fields(matched: DataFrame) -> DataFrame:
     """Turn rule matches into typed booking fields (all extraction contracts)."""
     arrival_dow, arrival = _stay_date("arrival_date")
     departure_dow, departure = _stay_date("departure_date")
-    known = F.col("language").isin("fr", "en")
-    host_fee_raw = _g("host_service_fee", 2)
+    part = lambda rule, name="next": F.col(_m(rule))[name]
+    party = F.regexp_extract_all(part("number_of_guests"), F.lit(r"\A\s*\d+|(?<=\A\d{1,2}\s\w{5,7},\s)\d{1,2}"), F.lit(0))
+    place = F.split(F.substring_index(part("guest_location", "text"), PICTURE, -1), ",")
+    rate = F.regexp_extract(part("host_service_fee", "text"), r"\((\d.\d\s?%) \+ \w+\)\s*\z", 1)
+    tax = F.when(
+        F.col("language") == "en", F.regexp_extract(part("tourist_tax", "text"), rf"(?U)€\s({AMOUNT})\sin\sOccupancy", 1)
+    ).otherwise(part("tourist_tax"))
+    cleaning = part("cleaning_fee", "text")
+    cleaning = F.when(_ends(cleaning, "€"), F.substring_index(cleaning, "\n", -1)).otherwise(part("cleaning_fee"))
     return matched.select(
         "*",
         arrival_dow.alias("arrival_day_of_week"),
         arrival.alias("arrival_date"),
         departure_dow.alias("departure_day_of_week"),
         departure.alias("departure_date"),
-        F.when(known, booking_name(F.col("subject"))).alias("name"),
-        count_or_zero(_g("number_of_guests", 1)).alias("number_of_adults"),
-        F.when(F.col(_m("number_of_guests")).isNull(), F.lit(0))
-        .otherwise(F.coalesce(_g("number_of_guests", 2).try_cast("int"), F.lit(0)))
-        .alias("number_of_children"),
-        _g("confirmation_code", 1).alias("confirmation_code"),
-        _g("guest_location", 1).alias("city"),
-        _g("guest_location", 2).alias("country"),
-        amount_or_zero(_g("price_by_night_guest", 1)).alias("price_by_night"),
-        count_or_zero(_g("price_by_night_guest", 2)).alias("number_of_nights"),
-        amount_or_zero(_g("price_by_night_guest", 3)).alias("total_nights_cost"),
-        amount_or_zero(_g("cleaning_fee", 1)).alias("cleaning_fee"),
-        amount_or_zero(_g("guest_service_fee", 1)).alias("guest_service_fee"),
-        amount_or_zero(host_fee_raw).alias("host_service_fee"),
-        F.when(F.col(_m("host_service_fee")).isNotNull(), _g("host_service_fee", 1)).alias(
-            "host_service_tax"
-        ),
-        amount_or_zero(_g("tourist_tax", 1)).alias("tourist_tax"),
-        amount_or_zero(_g("guest_payout", 1)).alias("guest_payout"),
-        amount_or_zero(_g("host_payout", 1)).alias("host_payout"),
+        F.when(F.col("language").isin("fr", "en"), booking_name(F.col("subject"))).alias("name"),
+        count_or_zero(F.get(party, F.lit(0))).alias("number_of_adults"),
+        count_or_zero(F.get(party, F.lit(1))).alias("number_of_children"),
+        F.left(ustrip(part("confirmation_code")), F.lit(10)).alias("confirmation_code"),
+        F.when(F.size(place) > 1, blank_to_null(ustrip(place[0]))).alias("city"),
+        blank_to_null(ustrip(F.element_at(place, -1))).alias("country"),
+        _amount(part("price_by_night_guest")).alias("price_by_night"),
+        count_or_zero(F.regexp_extract(part("price_by_night_guest"), r"(?U)\sx\s(\d+)", 1)).alias("number_of_nights"),
+        _amount(part("price_by_night_guest", "after")).alias("total_nights_cost"),
+        _amount(cleaning).alias("cleaning_fee"),
+        _amount(part("guest_service_fee")).alias("guest_service_fee"),
+        _amount(part("host_service_fee")).alias("host_service_fee"),
+        blank_to_null(rate).alias("host_service_tax"),
+        _amount(tax).alias("tourist_tax"),
+        _amount(F.substring_index(part("guest_payout", "text"), "Total (EUR)", -1)).alias("guest_payout"),
+        _amount(F.substring_index(ustrip(part("host_payout", "text")), "\n", -1)).alias("host_payout"),
     )
 
 
@@ -195,7 +215,7 @@ def booking_extract(messages: DataFrame) -> DataFrame:
     quality step can reject them with a reason.
     """
     fields = extracted_fields(match_rules(reservation_mails(messages)))
-    return fields.select(*EXTRACT_COLUMNS)
+    return fields.select(*EXTRACT_COLUMNS).dropDuplicates(["message_id"])
 
 
 def booking_missing_fields(messages: DataFrame) -> DataFrame:
@@ -204,7 +224,7 @@ def booking_missing_fields(messages: DataFrame) -> DataFrame:
     missing = F.array_compact(
         F.array(*[F.when(F.col(_m(rule)).isNull(), F.lit(rule)) for rule in RULES])
     )
-    return matched.select("message_id", F.explode(missing).alias("field"))
+    return matched.select("message_id", F.explode(missing).alias("field")).distinct()
 
 
 __all__ = [

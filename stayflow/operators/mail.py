@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.functions.dates import FRENCH_MONTHS, header_calendar_date, make_date, month_lookup
-from stayflow.functions.text import blank_to_null, ustrip
+from stayflow.functions.text import after_phrase, blank_to_null, ustrip
 
 UNREAD = "UNREAD"
 INBOX = "INBOX"
@@ -40,16 +40,12 @@ def _last_header(name: str) -> Column:
     return F.try_element_at(matching, F.lit(-1))["value"]
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message id with the raw fields later stages need.
-
-    The three headers and the first top-level ``text/plain`` part are picked
-    before the shuffle that removes repeated rows.
-    """
+def message_fields(messages: DataFrame) -> DataFrame:
+    """The raw fields that later stages need: three headers and the first top-level ``text/plain`` part."""
     plain = F.try_element_at(
         F.filter(F.col("payload.parts"), lambda p: p["mimeType"] == "text/plain"), F.lit(1)
     )["body"]["data"]
-    slim = messages.select(
+    return messages.select(
         F.col("id").alias("message_id"),
         "listing_id",
         "seq",
@@ -61,7 +57,11 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
         _last_header("Date").alias("date_header"),
         plain.alias("plain_data"),
     )
-    return slim.dropDuplicates(["message_id"])
+
+
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per message id with the fields of ``message_fields``."""
+    return message_fields(messages).dropDuplicates(["message_id"])
 
 
 def decode_body(data: Column) -> Column:
@@ -87,11 +87,11 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Keeps ``labelIds`` and ``received_at`` for the triage and acknowledge steps.
     """
-    return decode_distinct(distinct_messages(messages))
+    return decode_fields(distinct_messages(messages))
 
 
-def decode_distinct(slim: DataFrame) -> DataFrame:
-    """Decode rows already reduced by ``distinct_messages``."""
+def decode_fields(slim: DataFrame) -> DataFrame:
+    """Decode rows of ``message_fields``."""
     return slim.select(
         "message_id",
         "listing_id",
@@ -106,30 +106,32 @@ def decode_distinct(slim: DataFrame) -> DataFrame:
     )
 
 
-# Subject rules, tried in order, case-insensitive with Unicode classes.
-RESERVATION_EN = r"(?iU)Reservation confirmed(?:\s*[:\-]\s*|\s+for\s+)(.*?)(?:\s+arrives\b.*)?$"
-RESERVATION_FR = r"(?iU)Réservation confirmée(?:\s*[:\-]\s*|\s+pour\s+)(.*?)(?:\s+arrive\b.*)?$"
-REVIEW = r"(?iU)^TR\s*:\s*(\S+).*?(\d+)(?:-star|\sétoiles)"
+#: Words of a confirmation's subject: the phrase, the word before the guest's name and the one after it.
+CONFIRMATIONS = (("Reservation confirmed", "for", "arrives"), ("Réservation confirmée", "pour", "arrive"))
+
+
+def _confirmed_guest(subject: Column, phrase: str, before: str, after: str) -> Column:
+    """Text between a confirmation phrase and the arrival; null in other subjects."""
+    rest = after_phrase(subject, phrase)
+    lead = rf"(?iU)\A(?:\s*[:\-]|\s+{before}\s)\s*"
+    return F.when(rest.rlike(lead), F.split(F.regexp_replace(rest, lead, ""), rf"(?iU)\s+{after}\b", 2)[0])
 
 
 def classify_columns(subject: Column) -> tuple[Column, Column, Column]:
-    """(class, full_name, rating) of a subject line."""
+    """(class, full_name, rating) of a subject line.
+
+    A review notice is a forwarded mail whose first word is the guest's name and that gives a number of
+    stars after it.
+    """
     s = F.coalesce(subject, F.lit(""))
-    is_en = s.rlike(RESERVATION_EN)
-    is_fr = s.rlike(RESERVATION_FR)
-    is_review = s.rlike(REVIEW)
-    cls = (
-        F.when(is_en | is_fr, F.lit("reservation"))
-        .when(is_review, F.lit("review"))
-        .otherwise(F.lit("none"))
-    )
-    name = (
-        F.when(is_en, F.regexp_extract(s, RESERVATION_EN, 1))
-        .when(is_fr, F.regexp_extract(s, RESERVATION_FR, 1))
-        .when(is_review, F.regexp_extract(s, REVIEW, 1))
-    )
-    rating = F.when(~(is_en | is_fr) & is_review, F.regexp_extract(s, REVIEW, 2).try_cast("int"))
-    return cls, blank_to_null(ustrip(name)), rating
+    guest = F.coalesce(*(_confirmed_guest(s, *words) for words in CONFIRMATIONS))
+    forwarded = F.when(s.rlike(r"(?iU)\ATR\s*:"), F.regexp_replace(s, r"(?iU)\ATR\s*:\s*", ""))
+    words = F.split(forwarded, r"(?U)(?=\s)", 2)  # the first word, and the rest with its white space
+    stars = F.regexp_extract(F.get(words, F.lit(1)), r"(?iU)(\d+)(?=-star|\sétoiles)", 1)
+    is_review = guest.isNull() & (stars != "")
+    cls = F.when(guest.isNotNull(), F.lit("reservation")).when(is_review, F.lit("review")).otherwise(F.lit("none"))
+    name = F.coalesce(guest, F.when(is_review, words[0]))
+    return cls, blank_to_null(ustrip(name)), F.when(is_review, stars.try_cast("int"))
 
 
 def classify(decoded: DataFrame) -> DataFrame:
@@ -154,19 +156,17 @@ def language_column(body: Column) -> Column:
     return F.when(is_fr, F.lit("fr")).when(is_en, F.lit("en")).otherwise(F.lit("unknown"))
 
 
-# "Envoyé : <weekday> <d> <month> <yyyy> <hh:mm:ss>" in a forwarded mail's snippet.
-FORWARDED_SENT = r"(?U)Envoyé\s*:\s*[\wé]+ (\d{1,2}) (\w+) (\d{4}) (?:\d{2}:\d{2}:\d{2})"
-
-
 def sent_date_column(snippet: Column, header_date: Column) -> Column:
-    """The original send date of a forwarded mail, else the header date."""
-    months = month_lookup(FRENCH_MONTHS)
-    found = F.regexp_extract(snippet, FORWARDED_SENT, 0) != ""
-    day = F.regexp_extract(snippet, FORWARDED_SENT, 1)
-    month = F.try_element_at(months, F.lower(F.regexp_extract(snippet, FORWARDED_SENT, 2)))
-    year = F.regexp_extract(snippet, FORWARDED_SENT, 3)
-    forwarded = F.when(found, make_date(year, month, day))
-    return F.coalesce(forwarded, header_date)
+    """The original send date of a forwarded mail, else the header date.
+
+    The snippet gives it after "Envoyé :" as weekday, day, month, year and time.
+    """
+    sent = F.regexp_replace(F.get(F.split(snippet, r"(?U)Envoyé\s*:\s*", 2), F.lit(1)), "\\s+\\z", "")
+    words = F.split(sent, " ")
+    word = lambda at: F.get(words, F.lit(at))
+    complete = word(1).rlike(r"\A\d{1,2}\z") & word(3).rlike(r"\A\d{4}\z") & word(4).rlike(r"\A\d{2}:\d{2}:\d{2}")
+    month = F.try_element_at(month_lookup(FRENCH_MONTHS), F.lower(word(2)))
+    return F.coalesce(F.when(complete, make_date(word(3), month, word(1))), header_date)
 
 
 def with_language_and_date(decoded: DataFrame) -> DataFrame:

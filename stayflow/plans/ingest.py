@@ -16,8 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayflow import schemas
 from stayflow.operators import blocked, bookings, calendar, extract, mail, quality, ratings
 from stayflow.sinks import pages as page_sink
+from stayflow.streaming.stores import append_new, read_store
 from stayflow.sources import ical, pages
 
 log = logging.getLogger(__name__)
@@ -44,10 +46,10 @@ class IngestOutputs:
 
 
 def in_scope_messages(messages: DataFrame, labels: DataFrame) -> DataFrame:
-    """Distinct messages carrying UNREAD together with INBOX, ``reserved`` or ``review``."""
+    """Messages carrying UNREAD together with INBOX, ``reserved`` or ``review``, repeated rows included."""
     reserved = mail.label_id(labels, "reserved")
     review = mail.label_id(labels, "review")
-    slim = mail.distinct_messages(messages)
+    slim = mail.message_fields(messages)
     return slim.where(
         mail.has_label(F.lit(mail.UNREAD))
         & (mail.has_label(F.lit(mail.INBOX)) | mail.has_label(reserved) | mail.has_label(review))
@@ -57,9 +59,9 @@ def in_scope_messages(messages: DataFrame, labels: DataFrame) -> DataFrame:
 def extract_checked(classified: DataFrame) -> DataFrame:
     """Reservation mails extracted and checked: booking_extract columns plus reject_reason."""
     reservations = mail.with_language_and_date(
-        mail.decode_distinct(classified.where(F.col("class") == "reservation").drop("class", "full_name", "rating"))
+        mail.decode_fields(classified.where(F.col("class") == "reservation").drop("class", "full_name", "rating"))
     )
-    fields = extract.extracted_fields(extract.match_rules(reservations)).select(*extract.EXTRACT_COLUMNS)
+    fields = extract.extracted_fields(extract.match_rules(reservations)).select(*extract.EXTRACT_COLUMNS).dropDuplicates(["message_id"])
     return quality.with_reject_reason(fields)
 
 
@@ -94,9 +96,10 @@ def booking_ingest(
     ``prior_candidates`` adds bookings stored by earlier passes of a stream
     (with their seq) to the rating candidates.
     """
-    classified = mail.classify(in_scope_messages(messages, labels))
+    in_scope = in_scope_messages(messages, labels)
     if checked is None:
-        checked = extract_checked(classified)
+        checked = extract_checked(mail.classify(in_scope))
+    classified = mail.classify(in_scope.drop("plain_data").dropDuplicates(["message_id"]))
     valid = checked.where(F.col("reject_reason").isNull()).drop("reject_reason", "first_seq")
     flat = pages.booking_pages_flatten(booking_pages)
     coerced = bookings.booking_coerce(flat)
@@ -163,6 +166,17 @@ def booking_ingest(
     )
 
 
+def as_event_rows(documents: DataFrame, run_ts: str) -> DataFrame:
+    """Event documents in the layout of the event table."""
+    when = lambda side: F.struct(
+        F.col(side)["dateTime"].alias("dateTime"), F.lit(None).cast("string").alias("date"), F.col(side)["timeZone"].alias("timeZone")
+    ).alias(side)
+    return documents.select(
+        "id", "calendar_id", "listing_id", "summary", "location", "description", when("start"), when("end"),
+        "reminders", "attendees", F.lit(run_ts).cast("timestamp").alias("updated"),
+    )
+
+
 def run_booking_ingest(
     spark: SparkSession,
     tables_dir: str,
@@ -174,42 +188,48 @@ def run_booking_ingest(
 
     The extracted and checked mails are written once to a staging table and
     read back, cutting the lineage before the many steps that reuse them.
-    Bookings and pages are appended; rejects go to a quarantine table.
-    Returns row counts per stage.
+    Bookings and pages are appended; rejects go to a quarantine table. What
+    earlier runs wrote below ``out_dir`` counts as stored and mail that they
+    acknowledged as read, so that a repeated run adds nothing. Returns how many rows this run added to each table.
     """
     from stayflow.sources.tables import Tables
 
     t = Tables(spark, tables_dir)
     labels = t.mail_labels
-    classified = mail.classify(in_scope_messages(t.mail_messages, labels))
+    path = lambda name: os.path.join(out_dir, name)
+    done = read_store(spark, path("acknowledged"), "message_id string, labelIds array<string>")
+    messages = t.mail_messages.join(done, F.col("id") == F.col("message_id"), "left_anti")
+    classified = mail.classify(in_scope_messages(messages, labels))
     staging = os.path.join(out_dir, "_staging", "checked")
     extract_checked(classified).write.mode("overwrite").parquet(staging)
     checked = spark.read.parquet(staging)
     if strict:
         quality.assert_no_rejects(checked)
     out = booking_ingest(
-        t.mail_messages, labels, t.booking_pages, t.calendar_events, t.calendars, t.listings,
-        run_ts, checked=checked,
+        messages,
+        labels,
+        t.booking_pages.unionByName(read_store(spark, path("booking_pages"), schemas.PAGES)),
+        t.calendar_events.unionByName(read_store(spark, path("calendar_events"), schemas.CALENDAR_EVENTS)),
+        t.calendars,
+        t.listings,
+        run_ts,
+        checked=checked,
     )
+    # Pages and events come last: they decide what is new.
     writes = {
-        "bookings": out.bookings,
-        "booking_pages": page_sink.as_page_rows(out.pages, run_ts),
-        "calendar_events": out.events,
-        "rejects": out.checked.where(F.col("reject_reason").isNotNull()).select(
+        "bookings": (out.bookings, ["confirmation_code"]),
+        "rejects": (out.checked.where(F.col("reject_reason").isNotNull()).select(
             "message_id", "listing_id", "seq", "confirmation_code", "reject_reason"
-        ),
-        "rating_assignments": out.ratings,
-        "unmatched_reviews": out.unmatched_reviews,
-        "triage_labels": out.triage,
+        ), ["message_id"]),
+        "rating_assignments": (out.ratings, ["page_id", "review_message_id"]),
+        "unmatched_reviews": (out.unmatched_reviews, out.unmatched_reviews.columns),
+        "triage_labels": (out.triage, ["message_id"]),
+        "calendar_events": (as_event_rows(out.events, run_ts), ["listing_id", "id"]),
+        "booking_pages": (page_sink.as_page_rows(out.pages, run_ts), ["id"]),
     }
-    counts: dict[str, int] = {}
-    for name, df in writes.items():
-        path = os.path.join(out_dir, name)
-        df.write.mode("append").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+    counts = {name: append_new(spark, df, path(name), key) for name, (df, key) in writes.items()}
     # Acknowledge last, once everything above has been written.
-    out.acknowledged.write.mode("append").parquet(os.path.join(out_dir, "acknowledged"))
-    counts["acknowledged"] = spark.read.parquet(os.path.join(out_dir, "acknowledged")).count()
+    counts["acknowledged"] = append_new(spark, out.acknowledged, path("acknowledged"), ["message_id"])
     log.info("booking ingest counts: %s", counts)
     return counts
 
@@ -228,15 +248,14 @@ def run_blocked_sync(spark: SparkSession, tables_dir: str, out_dir: str, run_ts:
     t = Tables(spark, tables_dir)
     events = ical.ical_events(t.ical_feeds)
     periods = blocked.blocked_periods(events)
-    stored = blocked.stored_periods(pages.blocked_pages_flatten(t.blocked_pages))
-    new = blocked.blocked_new(periods, stored)
-    rendered = blocked.blocked_pages_write(new, run_ts)
     path = os.path.join(out_dir, "blocked_pages")
-    page_sink.as_page_rows(rendered, run_ts).write.mode("append").parquet(path)
+    written = t.blocked_pages.unionByName(read_store(spark, path, schemas.PAGES))
+    new = blocked.blocked_new(periods, blocked.stored_periods(pages.blocked_pages_flatten(written)))
+    rows = page_sink.as_page_rows(blocked.blocked_pages_write(new, run_ts), run_ts)
     counts = {
         "fetched_events": events.count(),
         "blocked_events": periods.count(),
-        "inserted_periods": spark.read.parquet(path).count(),
+        "inserted_periods": append_new(spark, rows, path, ["id"]),
     }
     log.info("blocked sync counts: %s", counts)
     return counts

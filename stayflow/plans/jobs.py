@@ -54,8 +54,8 @@ def mail_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mail_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message body labelled fr, en or unknown."""
     t = _tables(spark, tables_dir)
-    decoded = mail.decode(t.mail_messages)
-    return decoded.select("message_id", mail.language_column(F.col("body")).alias("language"))
+    decoded = mail.decode_fields(mail.message_fields(t.mail_messages))
+    return decoded.select("message_id", mail.language_column(F.col("body")).alias("language")).dropDuplicates(["message_id"])
 
 
 def mail_sent_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def booking_stay(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return _fields(t).where(F.col("language").isin("fr", "en")).select(
         "message_id", "arrival_day_of_week", "arrival_date", "departure_day_of_week", "departure_date"
-    )
+    ).dropDuplicates(["message_id"])
 
 
 def booking_party(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def booking_party(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return _fields(t).where(F.col("language").isin("fr", "en")).select(
         "message_id", "name", "number_of_adults", "number_of_children", "confirmation_code", "city", "country"
-    )
+    ).dropDuplicates(["message_id"])
 
 
 def booking_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def booking_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "message_id", "price_by_night", "number_of_nights", "total_nights_cost", "cleaning_fee",
         "guest_service_fee", "host_service_fee", "host_service_tax", "tourist_tax", "guest_payout",
         "host_payout",
-    )
+    ).dropDuplicates(["message_id"])
 
 
 def booking_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

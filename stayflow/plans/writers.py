@@ -19,14 +19,14 @@ from stayflow.plans import jobs
 from stayflow.sinks import pages as page_sink
 from stayflow.sources import pages
 from stayflow.sources.tables import Tables
+from stayflow.streaming.stores import append_new
 
 log = logging.getLogger(__name__)
 
 
-def _append(df: DataFrame, out_dir: str, name: str) -> int:
-    path = os.path.join(out_dir, name)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+def _append(df: DataFrame, out_dir: str, name: str, key: list[str] | None = None) -> int:
+    """Append rows that the store lacks, by ``key`` or by all columns; returns how many were added."""
+    return append_new(df.sparkSession, df, os.path.join(out_dir, name), key or df.columns)
 
 
 def _overwrite(df: DataFrame, out_dir: str, name: str) -> int:
@@ -67,13 +67,13 @@ def run_booking_backfill(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def run_booking_pages_write(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: str) -> dict[str, int]:
     """Append pages for new valid bookings to the booking store."""
     rendered = jobs.booking_pages_write(spark, tables_dir, run_ts)
-    return {"booking_pages": _append(page_sink.as_page_rows(rendered, run_ts), out_dir, "booking_pages")}
+    return {"booking_pages": _append(page_sink.as_page_rows(rendered, run_ts), out_dir, "booking_pages", ["id"])}
 
 
 def run_blocked_pages_write(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: str) -> dict[str, int]:
     """Append pages for new blocked periods to the blocked-period store."""
     rendered = jobs.blocked_pages_write(spark, tables_dir, run_ts).select("listing_id", "properties")
-    return {"blocked_pages": _append(page_sink.as_page_rows(rendered, run_ts), out_dir, "blocked_pages")}
+    return {"blocked_pages": _append(page_sink.as_page_rows(rendered, run_ts), out_dir, "blocked_pages", ["id"])}
 
 
 def run_mail_triage(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
@@ -152,18 +152,12 @@ def run_events_purge(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
 def run_events_delete(spark: SparkSession, tables_dir: str, out_dir: str, codes: DataFrame) -> dict[str, int]:
     """Write the event table without events whose summary holds one of the listing's codes."""
     t = Tables(spark, tables_dir)
-    keys = calendar.events_delete(t.calendar_events, codes).select("id", "calendar_id", "listing_id", "summary")
-    kept = t.calendar_events.distinct().join(keys.distinct(), ["id", "calendar_id", "listing_id", "summary"], "left_semi")
-    nulls = t.calendar_events.distinct().where(F.col("id").isNull()).join(
-        keys.where(F.col("id").isNull()).select("calendar_id", "listing_id", "summary").distinct(),
-        ["calendar_id", "listing_id", "summary"], "left_semi",
-    )
-    return {"calendar_events": _overwrite(kept.unionByName(nulls), out_dir, "calendar_events")}
+    return {"calendar_events": _overwrite(calendar.events_left(t.calendar_events, codes), out_dir, "calendar_events")}
 
 
 def run_events_write(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
     """Append event documents for stored bookings lacking an event."""
-    return {"calendar_events": _append(jobs.events_write(spark, tables_dir), out_dir, "calendar_events")}
+    return {"calendar_events": _append(jobs.events_write(spark, tables_dir), out_dir, "calendar_events", ["listing_id", "id"])}
 
 
 def run_dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str, year: int | None = jobs.REPORT_YEAR) -> dict[str, int]:

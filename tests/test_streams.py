@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stayflow.operators import mail
 from stayflow.plans import ingest
 from stayflow.sources.tables import Tables
 from stayflow.streaming import blocked_stream, booking_stream
@@ -61,12 +62,16 @@ def test_booking_stream_with_restart_equals_batch(spark, sf0001):
         t.mail_messages, t.mail_labels, t.booking_pages, t.calendar_events, t.calendars, t.listings, RUN_TS
     ).bookings
     assert _rows(streamed) == _rows(batch)
+    # Codes that mails of two different batches share are rejected like those within one.
+    columns = ["message_id", "reject_reason"]
+    whole = ingest.extract_checked(mail.classify(ingest.in_scope_messages(t.mail_messages, t.mail_labels)))
+    expected = whole.where("reject_reason IS NOT NULL").select(columns)
+    assert _rows(spark.read.parquet(os.path.join(store, "rejects")).select(columns)) == _rows(expected)
 
 
 def test_blocked_stream_equals_batch(spark, sf0001):
     t = Tables(spark, sf0001)
     work = tempfile.mkdtemp(prefix="stayflow-feed-")
-    paths = _split(t.ical_feeds, os.path.join(work, "feeds"), "fetched_at_s", 1) if False else None
     feeds_dir = os.path.join(work, "feeds")
     t.ical_feeds.repartition(4, "fetched_at").write.parquet(feeds_dir)
     store, ckpt = os.path.join(work, "store"), os.path.join(work, "ckpt")
@@ -74,5 +79,4 @@ def test_blocked_stream_equals_batch(spark, sf0001):
     blocked_stream.run_blocked_stream(spark, feeds_dir, t.blocked_pages, store, ckpt, RUN_TS)
     streamed = blocked_stream.stored_stream_periods(spark, store).select("listing_id", "start_date", "end_date")
     batch = ingest.blocked_sync(t.ical_feeds, t.blocked_pages).select("listing_id", "start_date", "end_date")
-    assert paths is None
     assert _rows(streamed) == _rows(batch)
