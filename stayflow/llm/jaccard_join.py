@@ -105,6 +105,22 @@ def summarise(docs: DataFrame, k: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(scan, "kind int, a long, b long, c long")
 
 
+def most_frequent(counts: DataFrame) -> pd.DataFrame:
+    """The rows of (element, n) with the largest n, in that order; at most COMMON_ELEMENTS reach the driver.
+
+    How many elements there are of each order of frequency decides where to stop.
+    """
+    order = F.floor(F.log2("n") * 16)
+    least, taken = None, 0
+    for row in counts.groupBy(order.alias("order")).count().orderBy(F.desc("order")).collect():  # some 1,000 at most
+        taken += row["count"]
+        if taken > COMMON_ELEMENTS:
+            break
+        least = row["order"]
+    chosen = counts.where(F.lit(False) if least is None else order >= least)
+    return chosen.toPandas().sort_values(["n", "element"], ascending=[False, True])
+
+
 def start_length(size: int) -> int:
     """Number of rarest elements of which a linked set shares one or more."""
     return size - -(-SIZES * size // (SHARED - SIZES)) + 1
@@ -282,7 +298,7 @@ def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
     summary = staged(summarise(docs, k), "shingle-summary")
     nodes = summary.where("kind = 0").select(F.col("a").alias("doc_id"), F.col("b").alias("node"), F.col("c").alias("size"))
     counts = summary.where("kind = 1").groupBy(F.col("a").alias("element")).agg(F.sum("b").alias("n"))
-    common = counts.orderBy(F.desc("n"), "element").limit(COMMON_ELEMENTS).toPandas()
+    common = most_frequent(staged(counts, "element-counts"))
     small = {r["size"]: r["count"] for r in nodes.where(F.col("size").between(1, 2 * LARGEST_LIGHT_SET)).groupBy("size").count().collect()}
     total = nodes.agg(F.sum("size")).first()[0] or 1
     light = light_size(small, float((common["n"].astype(float) ** 2).sum()) / total)
