@@ -7,7 +7,6 @@ Aho-Corasick automaton finds its terms in a text; those inside a harmless phrase
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 

@@ -43,7 +43,8 @@ def test_mix_meets_targets_and_repeats(documents, words):
     sources = [None if i % 10 == 9 else f"s{i % 7}" for i in range(600)]
     docs = documents([None if i % 50 == 0 else words(5 + i % 20) for i in range(600)], sources=sources)
     rows = mixing.mix_sources(docs).collect()
-    assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_sources(docs.repartition(7)).collect())) if all(r.source for r in rows) else True
+    again = mixing.mix_sources(docs.repartition(7)).collect()
+    assert {r.doc_id: r.copies for r in rows} == {r.doc_id: r.copies for r in again}
     taken, sizes, targets = Counter(), Counter(), {}
     for r in rows:
         taken[r.source] += r.size * r.copies
