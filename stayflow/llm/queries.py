@@ -42,7 +42,8 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens of each document under a unigram vocabulary, and the score of the segmentation."""
-    return token_counting.count_tokens(documents(spark, tables_dir), token_counting.read_pieces())
+    docs = documents(spark, tables_dir)
+    return token_counting.count_tokens(docs, token_counting.fit_pieces(docs, token_counting.read_model()))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

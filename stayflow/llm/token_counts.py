@@ -4,30 +4,81 @@ An Aho-Corasick automaton lists every vocabulary piece in a word; a dynamic prog
 score and its number of pieces to each position. Of equal scores, the path whose last piece starts first
 wins, as in the tokenizer libraries. No piece reaches across the start of a word, so words are counted by
 themselves, and frequent ones once for each task.
+
+Model files of merged pairs hold the order of merges, not probabilities. The probability of a piece is
+therefore taken from how often the model's own segmentation of all documents uses it.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WORD_START = "▁"
 #: How far the score of an unknown character lies below the worst piece's.
 UNKNOWN_PENALTY = 10.0
 WORDS_KEPT = 200_000
+WORDS = re.compile(f"{WORD_START}*[^{WORD_START}\n]+|{WORD_START}+|\n+")
 
 
-def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[tuple[str, float]]:
-    """Pieces and scores of a model file, without control and byte pieces."""
-    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") -> bytes:
+    """A model file, by default in the folder named by TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
+def _pieces(model: sentencepiece.SentencePieceProcessor) -> dict[int, str]:
+    """Pieces by id, without control and byte pieces."""
     ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return [(model.id_to_piece(i), model.get_score(i)) for i in ids]
+    return {i: model.id_to_piece(i) for i in ids}
+
+
+def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[tuple[str, float]]:
+    """Pieces and scores as they stand in a model file; those of merged pairs are no probabilities (see fit_pieces)."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=read_model(folder, name))
+    return [(piece, model.get_score(i)) for i, piece in _pieces(model).items()]
+
+
+def split_words(text: str) -> list[str]:
+    """Parts of a text that no piece reaches across."""
+    return WORDS.findall(WORD_START + text.replace(" ", WORD_START)) if text else []
+
+
+def fit_pieces(docs: DataFrame, model: bytes) -> list[tuple[str, float]]:
+    """Pieces of a model with the logarithms of their probabilities in the texts of docs.
+
+    All texts are segmented by the model itself. Each piece counts once more than it occurs, so that those
+    that do not occur stay possible.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # under 1 MB
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        before = own.encode("\n")  # a line break ends a word, so what follows it is segmented by itself
+        found: Counter[int] = Counter()
+        for batch in batches:
+            words: Counter[str] = Counter()
+            for text in batch.column("text").to_pylist():
+                words.update(split_words(text or ""))
+            for word, times in words.items():
+                for i in own.encode("\n" + word)[len(before) :]:
+                    found[i] += times
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.int64())], ["piece", "times"])
+
+    counts = docs.select("text").mapInArrow(count, "piece int, times long").groupBy("piece").agg(F.sum("times").alias("times"))
+    times = {row.piece: row.times for row in counts.collect()}  # a row for each piece of the vocabulary at most
+    pieces = _pieces(sentencepiece.SentencePieceProcessor(model_proto=model))
+    total = sum(times.get(i, 0) + 1 for i in pieces)
+    return [(piece, math.log((times.get(i, 0) + 1) / total)) for i, piece in pieces.items()]
 
 
 class PieceCounter:
@@ -43,7 +94,6 @@ class PieceCounter:
         inner = "".join(piece.lstrip(WORD_START) for piece, _ in pieces)
         if WORD_START in inner or "\n" in inner:
             raise ValueError("a piece reaches across words or lines")
-        self.words = re.compile(f"{WORD_START}*[^{WORD_START}\n]+|{WORD_START}+|\n+")
         self.known: dict[str, tuple[int, float]] = {}
 
     def word(self, word: str) -> tuple[int, float]:
@@ -67,7 +117,7 @@ class PieceCounter:
     def text(self, text: str) -> tuple[int, float]:
         """Number of pieces and total score; an empty text has none."""
         total, score = 0, 0.0
-        for word in self.words.findall(WORD_START + text.replace(" ", WORD_START)) if text else ():
+        for word in split_words(text):
             found = self.known.get(word)
             if found is None:
                 if len(self.known) >= WORDS_KEPT:

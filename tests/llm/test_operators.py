@@ -7,11 +7,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from stayflow.llm import byte_bpe, fingerprints, jaccard_join, licenses, line_dedup, metric_search, mixing, secret_scan, token_counts, toxicity
+from stayflow.llm import byte_bpe, fingerprints, jaccard_join, licenses, line_dedup, metric_search, mixing, queries, secret_scan, token_counts, toxicity
 
 
 def shingles(text, k=5):
@@ -107,6 +108,14 @@ def test_token_counts_equal_the_tokenizer(documents):
     assert got == {i: len(known.encode("▁" + t.replace(" ", "▁")).ids) if t else 0 for i, t in enumerate(texts)}
 
 
+def test_token_counts_keep_common_words_whole(spark, documents, tmp_path):
+    texts = ["The quick brown fox jumps over the lazy dog", "The quick answer\nwas the best one", "Größe 12", "", None]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    got = {r.doc_id: r.n_tokens for r in queries.token_counts(spark, str(tmp_path)).collect()}
+    assert got == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
+
+
 def test_secret_scan_finds_random_strings(documents):
     # All credentials here are made up for the test.
     rng = np.random.default_rng(1)
