@@ -2,23 +2,19 @@
 
 Known forms are assignments to names such as "token", access key ids and long hexadecimal strings. Any
 other long run of letters and digits goes through a battery of randomness tests for the encoding that its
-characters suggest. How random ordinary text of the same length looks is measured on the spot: each run
-is paired with as many characters of the text beside it. For each length, the threshold is the lowest at
-which that ordinary text makes up at most a given share of what passes.
+characters suggest, and is compared with a fixed model of ordinary text: the chance that ordinary text is
+at least 2^b times likelier under the encoding than under the model is at most 2^-b, whatever its length.
+Each run is judged by that chance alone, so the result for a text does not depend on other texts.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from stayflow.llm.staging import staged
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -37,8 +33,43 @@ ENCODINGS = {
 }
 PLACES = {name: {c: i for i, c in enumerate(alphabet)} for name, alphabet in ENCODINGS.items()}
 PLACES["base64"] |= {"-": 62, "_": 63}
-#: Scores are counted in steps of a hundredth.
-STEPS = 100
+#: Lowest result of the randomness tests; one random string in a thousand lies below.
+LEAST_RANDOMNESS = 0.001
+#: Ordinary long runs (paths, names, compound words) to be expected for each secret.
+RUNS_PER_SECRET = 10_000
+#: Bits that each letter a-z costs after a letter a-z, and in the last row at the start of a word, as
+#: hexadecimal digits. Counted in the words of a multilingual vocabulary.
+LETTER_BITS = (
+    "95449758596343a5a343567858",
+    "37872889469388389457389969",
+    "3a6939a34a459a2995735aaa79",
+    "39951969389677499557478969",
+    "484356697a945386723486757a",
+    "39983389299588388474499969",
+    "48982753499574489356499969",
+    "27882999399776389574599969",
+    "5645465a99745236954395b8b7",
+    "36662666566666366656366666",
+    "47771767377674577645677767",
+    "3884269a3a738937a955579a4a",
+    "24982889399757339958599979",
+    "4a43363949678559aa3266aa79",
+    "7655866869644255b35435587a",
+    "398729855a938934a354599a7a",
+    "66666666666566666666166666",
+    "396528693b665538a544569b59",
+    "595928943a67784589324a7a69",
+    "396928a32aa68948b3555a7959",
+    "5555465a59934395a33399a889",
+    "38881888288888488888888878",
+    "28873883388784388557787878",
+    "47474576477767627762667667",
+    "56563777477444337635776777",
+    "36662666466666466666565655",
+    "44344455567545548434665b79",
+)
+#: Bits for going on with a lower-case letter, upper-case letter, digit or sign after each of them.
+KIND_BITS = {"a": (0.2, 4.6, 4.3, 4.6), "A": (1.2, 1.2, 4.3, 4.3), "0": (3.6, 3.8, 0.6, 2.7), "-": (1.0, 2.3, 2.0, 4.3)}
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -89,58 +120,56 @@ def randomness(run: str) -> float:
     return math.exp(-x) * (1 + x + x * x / 2)  # Fisher's combination of three tests
 
 
-def _beside(text: str, start: int, end: int) -> str:
-    """As many characters of the words beside a run, without what separates them."""
-    n = end - start
-    around = text[end : end + 3 * n] + text[max(0, start - 3 * n) : start]
-    return "".join(c for c in around if c.isascii() and c.isalnum())[:n]
+def text_bits(run: str) -> float:
+    """Bits that a run costs as ordinary text: words, names, numbers and paths."""
+    bits, kind, letter = 0.0, "-", 26
+    for c in run:
+        now = "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-"
+        bits += KIND_BITS[kind]["aA0-".index(now)]
+        if now in "aA":
+            at = ord(c.lower()) - ord("a")
+            bits += int(LETTER_BITS[26 if kind == "a" and now == "A" else letter][at], 16)
+            letter = at
+        else:
+            bits, letter = bits + (math.log2(10) if now == "0" else 2), 26
+        kind = now
+    return bits
+
+
+def chance_in_text(run: str) -> float:
+    """Upper bound of the probability that ordinary text looks as much like the run's encoding."""
+    places = next((p for p in PLACES.values() if all(c in p for c in run)), None)
+    if places is None:
+        return 1.0
+    return 2.0 ** min(0.0, len(run) * math.log2(max(places.values()) + 1) - text_bits(run))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    run = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.int32()), ("beside", pa.int32())]))
-    for batch in batches:
-        known, runs = [], []
-        for text in batch.column("text").to_pylist():
-            text = text or ""
-            known.append([{"start": s, "kind": k, "end": e} for s, k, e in known_secrets(text)])
-            covered = [(x["start"], x["end"]) for x in known[-1]]
-            free = [m for m in RUN.finditer(text) if not m.group().isalpha() and all(m.end() <= s or m.start() >= e for s, e in covered)]
-            scores = ((m, int(STEPS * randomness(m.group())), int(STEPS * randomness(_beside(text, *m.span())))) for m in free)
-            runs.append([{"start": m.start(), "end": m.end(), "score": a, "beside": b} for m, a, b in scores])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, span), pa.array(runs, run)], ["doc_id", "known", "runs"])
-
-
-def thresholds(found: DataFrame, false_share: float) -> dict[int, int]:
-    """Lowest passing score for each length class (doubling lengths), from counts over all documents."""
-    runs = found.select(F.explode("runs").alias("r")).select(F.floor(F.log2(F.expr("r.end - r.start"))).cast("int").alias("length"), "r.score", "r.beside")
-    score = F.explode(F.array(F.struct(F.col("score").alias("at"), F.lit(1).alias("runs")), F.struct(F.col("beside").alias("at"), F.lit(0).alias("runs"))))
-    counts = runs.select("length", score.alias("s")).groupBy("length", "s.at").agg(F.sum("s.runs").alias("runs"), F.sum(1 - F.col("s.runs")).alias("beside"))
-    by_length: dict[int, dict[int, tuple[int, int]]] = defaultdict(dict)
-    for row in counts.collect():  # at most 101 scores for each of some 20 length classes
-        by_length[row.length][row.at] = (row.runs, row.beside)
-    out = {}
-    for length, at in by_length.items():
-        runs = beside = 0
-        for score in sorted(at, reverse=True):
-            runs, beside = runs + at[score][0], beside + at[score][1]
-            if score > 0 and (beside + 1) / max(runs, 1) <= false_share:
-                out[length] = score
-    return out
+def random_strings(text: str, known: list[tuple[int, int, int]], false_share: float) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of random strings that touch no known form."""
+    free = (m for m in RUN.finditer(text) if not m.group().isalpha() and all(m.end() <= s or m.start() >= e for s, _, e in known))
+    most = false_share / RUNS_PER_SECRET
+    return [(m.start(), KINDS.index("random"), m.end()) for m in free if chance_in_text(m.group()) <= most and randomness(m.group()) >= LEAST_RANDOMNESS]
 
 
 def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     """(doc_id, known, spans) for each row of docs, over its whole text.
 
     Spans are arrays of (start, kind, end) in code points, end exclusive, with kind a place in KINDS;
-    ``known`` has those of the known forms, ``spans`` also the random strings. A null text is read as
-    empty. Repeated rows are all returned, an empty table gives an empty result, and other columns are
-    ignored.
+    ``known`` has those of the known forms, ``spans`` also the random strings. At most false_share
+    ordinary runs are to be expected among RUNS_PER_SECRET. A null text is read as empty. Repeated rows are
+    all returned, an empty table gives an empty result, and other columns are ignored.
     """
-    found = staged(docs.select("doc_id", "text").mapInArrow(_scan, "doc_id long, known array<struct<start int, kind int, end int>>, runs array<struct<start int, end int, score int, beside int>>"), "secret-runs")
-    lowest = thresholds(found, false_share)
-    passing = F.create_map(*(F.lit(x) for pair in lowest.items() for x in pair)) if lowest else F.expr("map(0, 101)")
-    length = lambda r: F.floor(F.log2(r["end"] - r["start"])).cast("int")
-    random = F.filter("runs", lambda r: r["score"] >= F.coalesce(F.try_element_at(passing, length(r)), F.lit(STEPS + 1)))
-    random = F.transform(random, lambda r: F.struct(r["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), r["end"].alias("end")))
-    return found.select("doc_id", "known", F.array_sort(F.concat("known", random)).alias("spans"))
+    span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
+    listed = lambda found: [{"start": s, "kind": k, "end": e} for s, k, e in found]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, spans = [], []
+            for text in batch.column("text").to_pylist():
+                found = known_secrets(text or "")
+                known.append(listed(found))
+                spans.append(listed(sorted(found + random_strings(text or "", found, false_share))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(known, span), pa.array(spans, span)], ["doc_id", "known", "spans"])
+
+    kind = "array<struct<start int, kind int, end int>>"
+    return docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, known {kind}, spans {kind}")

@@ -129,6 +129,13 @@ def test_secret_scan_finds_random_strings(documents):
     assert known == {60: [(0, 0, 23)], 61: [], 62: [(0, 1, 20)], 63: [(2, 2, 18)], 64: [], 65: []}
 
 
+def test_secret_scan_finds_a_single_random_string(documents):
+    # The key is made up for the test.
+    key = "q7RkZ2vXw9LbT4mJc8NsY1hGf6PdK3uEa5VoWxQi"
+    texts = [f"ordinary words before {key} and after it", "a/path/to/some-ordinary-file_name-2024 Donaudampfschifffahrtsgesellschaft"]
+    assert [[tuple(x) for x in r.spans] for r in secret_scan.find_secrets(documents(texts)).orderBy("doc_id").collect()] == [[(22, 3, 62)], []]
+
+
 def test_toxicity_learns_terms_and_folds_letters(spark, documents, words):
     # Made-up documents: toxic ones hold one of two insults.
     rng = np.random.default_rng(2)
