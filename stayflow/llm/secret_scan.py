@@ -28,7 +28,13 @@ RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 #: Alphabets of common encodings, narrowest first.
 ENCODINGS = {
     "hex": "0123456789abcdef",
+    "upper-case hex": "0123456789ABCDEF",
+    "lower-case letters": "abcdefghijklmnopqrstuvwxyz",
+    "upper-case letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower-case letters and digits": "abcdefghijklmnopqrstuvwxyz0123456789",
+    "upper-case letters and digits": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 PLACES = {name: {c: i for i, c in enumerate(alphabet)} for name, alphabet in ENCODINGS.items()}
@@ -146,7 +152,7 @@ def chance_in_text(run: str) -> float:
 
 def random_strings(text: str, known: list[tuple[int, int, int]], false_share: float) -> list[tuple[int, int, int]]:
     """(start, kind, end) of random strings that touch no known form."""
-    free = (m for m in RUN.finditer(text) if not m.group().isalpha() and all(m.end() <= s or m.start() >= e for s, _, e in known))
+    free = (m for m in RUN.finditer(text) if all(m.end() <= s or m.start() >= e for s, _, e in known))
     most = false_share / RUNS_PER_SECRET
     return [(m.start(), KINDS.index("random"), m.end()) for m in free if chance_in_text(m.group()) <= most and randomness(m.group()) >= LEAST_RANDOMNESS]
 

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -136,6 +137,15 @@ def test_secret_scan_finds_a_single_random_string(documents):
     assert [[tuple(x) for x in r.spans] for r in secret_scan.find_secrets(documents(texts)).orderBy("doc_id").collect()] == [[(22, 3, 62)], []]
 
 
+def test_secret_scan_knows_the_alphabets_of_keys(documents):
+    # All keys are made up for the test.
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    rng = np.random.default_rng(4)
+    keys = ["".join(rng.choice(list(a), 40)) for a in (digits + "ABCDEF", lower + digits, upper + digits, lower, upper, lower + upper)]
+    rows = secret_scan.find_secrets(documents([f"before {key} after" for key in keys])).orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r.spans] for r in rows] == [[(7, 3, 47)]] * len(keys)
+
+
 def test_toxicity_learns_terms_and_folds_letters(spark, documents, words):
     # Made-up documents: toxic ones hold one of two insults.
     rng = np.random.default_rng(2)
