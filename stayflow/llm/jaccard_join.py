@@ -288,7 +288,8 @@ def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of docs, over its whole text.
 
     Documents are linked if the sets of their k-word runs have a Jaccard similarity of 3/4 or more;
-    component_id is the smallest doc_id that links lead to, the document's own included. Words are
+    component_id is the smallest doc_id that links lead to, the document's own included. The result tells
+    groups, not links: documents already known to be of one group are not compared again. Words are
     separated by white space, and A-Z are read as a-z. A text of fewer words has all of them as its only
     run; a null text or one without words has none and is linked with nothing. Repeated rows are all
     returned; a document without an id has the smallest id of its group, if any. An empty table gives an
