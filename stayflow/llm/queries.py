@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.llm import byte_bpe, fingerprints, jaccard_join, licenses, line_dedup, metric_search, mixing, secret_scan, toxicity
+from stayflow.llm import byte_bpe, fingerprints, jaccard_join, lexical_search, licenses, line_dedup, metric_search, mixing, secret_scan, toxicity, url_rules
 from stayflow.llm import token_counts as token_counting
 from stayflow.sources.tables import table_path
 
@@ -83,3 +83,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of each document's set of five-word runs, and the group of near copies it belongs to."""
     return jaccard_join.group_similar(documents(spark, tables_dir))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find passages that leaked into the corpus."""
+    return lexical_search.best_documents(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
+#: Which hosts and paths may be crawled: host, path, verdict.
+CRAWL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def crawl_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of each page's URL."""
+    rules = spark.createDataFrame(CRAWL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(spark.read.parquet(table_path(tables_dir, "pages")), rules)
