@@ -7,12 +7,10 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Abbreviated French month names used in confirmation mail, in calendar order,
-# plus the two alternative spellings the lookup also accepts.
+# Abbreviated French month names used in confirmation mail, in calendar order.
 FRENCH_SHORT_MONTHS = {
     "janv": 1, "févr": 2, "mars": 3, "avr": 4, "mai": 5, "juin": 6,
     "juil": 7, "août": 8, "sept": 9, "oct": 10, "nov": 11, "déc": 12,
-    "fév": 2, "aoû": 8,
 }
 
 # English month abbreviations, in calendar order.
@@ -27,6 +25,12 @@ FRENCH_MONTHS = {
     "juillet": 7, "août": 8, "septembre": 9, "octobre": 10, "novembre": 11, "décembre": 12,
 }
 
+# Weekdays as confirmation mail prints them, Monday first.
+WEEKDAYS = {
+    "fr": ("lun", "mar", "mer", "jeu", "ven", "sam", "dim"),
+    "en": ("mon", "tue", "wed", "thu", "fri", "sat", "sun"),
+}
+
 
 def month_lookup(mapping: dict[str, int]) -> Column:
     """A literal map column from month name to month number."""

@@ -21,8 +21,8 @@ def blank_to_null(col: Column) -> Column:
 
 
 def after_phrase(text: Column, phrase: str) -> Column:
-    """What follows the first place of ``phrase`` in any case; null without it."""
-    return F.get(F.split(text, rf"(?iu)\Q{phrase}\E", 2), F.lit(1))
+    """What follows the first match of a pattern, in any case; null without one."""
+    return F.get(F.split(text, rf"(?iU){phrase}", 2), F.lit(1))
 
 
 def normalise_line_ends(text: Column) -> Column:

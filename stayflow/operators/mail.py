@@ -111,10 +111,9 @@ CONFIRMATIONS = (("Reservation confirmed", "for", "arrives"), ("Réservation con
 
 
 def _confirmed_guest(subject: Column, phrase: str, before: str, after: str) -> Column:
-    """Text between a confirmation phrase and the arrival; null in other subjects."""
-    rest = after_phrase(subject, phrase)
-    lead = rf"(?iU)\A(?:\s*[:\-]|\s+{before}\s)\s*"
-    return F.when(rest.rlike(lead), F.split(F.regexp_replace(rest, lead, ""), rf"(?iU)\s+{after}\b", 2)[0])
+    """Text between a confirmation phrase with its mark or word and the arrival; null in other subjects."""
+    rest = after_phrase(subject, rf"{phrase}(?:\s*[:\-]|\s+{before}\s)\s*")
+    return F.when(rest.isNotNull(), F.split(rest, rf"(?iU)\s+{after}\b", 2)[0])
 
 
 def classify_columns(subject: Column) -> tuple[Column, Column, Column]:

@@ -98,3 +98,62 @@ def test_quality_reasons_in_order(spark):
     }
     dups = quality.duplicate_codes(df).collect()
     assert [(r.message_id, r.first_seq) for r in dups] == [("m2", 1)]
+
+
+def fields_of(spark, body, mail_date=datetime.date(2023, 12, 28), subject="Réservation confirmée : Ann arrive"):
+    """Extracted fields and missing rules of one made-up mail."""
+    matched = extract.match_rules(reservation_rows(spark, [("m", 1, 1, subject, body, mail_date)]))
+    missing = {rule for rule in extract.RULES if matched.first()[f"_m_{rule}"] is None}
+    return extract.extracted_fields(matched).first(), missing
+
+
+FRENCH = {"first": "Yuki", "city": "Kellmark", "country": "Belgique", "code": "HM8QJGJ36G"}
+
+
+def test_values_behind_further_line_breaks(spark):
+    body = french_body(FRENCH, "\n").replace("jpg]Kellmark", "jpg]\n\nKellmark").replace("ménage\n\n", "ménage\n").replace("séjour\n\n", "séjour\n\n\n")
+    row, missing = fields_of(spark, body)
+    assert (row.city, row.country, row.cleaning_fee, row.tourist_tax) == ("Kellmark", "Belgique", Decimal("30.00"), Decimal("16.28"))
+    assert missing == set()
+    short = body.replace("Frais de ménage\n", "Frais de ménage pour les séjours courte durée\n\n")
+    assert fields_of(spark, short)[0].cleaning_fee == Decimal("30.00")
+
+
+def test_no_break_spaces_and_months(spark):
+    body = french_body(FRENCH, "\n").replace("2 adultes, 3 enfants", "2\u00a0adultes,\u00a03\u00a0enfants").replace("mar. 25 juil.", "mar. 25 fév. 2023")
+    row, missing = fields_of(spark, body)
+    assert (row.number_of_adults, row.number_of_children, row.arrival_date) == (2, 3, None)
+    assert missing == {"arrival_date"}
+    # A month's full name begins with its short one; the year is then not where it is looked for.
+    row, _ = fields_of(spark, french_body(FRENCH, "\n").replace("25 juil.\n\nDépart", "25 juillet 2021\n\nDépart"))
+    assert row.arrival_date == datetime.date(2023, 7, 25)
+
+
+def test_date_behind_two_blank_lines_is_missing(spark):
+    row, missing = fields_of(spark, french_body(FRENCH, "\n").replace("Arrivée\n\n", "Arrivée\n\n\n"))
+    assert row.arrival_date is None and missing == {"arrival_date"}
+
+
+def test_weekdays_tell_the_year_of_stays_over_new_year(spark):
+    stay = lambda arrival, departure: french_body(FRENCH, "\n").replace("mar. 25 juil.", arrival).replace("mar. 1 août 2023", departure)
+    bodies = {
+        "over": stay("sam. 30 déc.", "mar. 2 janv."),  # 2023 and 2024
+        "fits": stay("sam. 30 déc.", "dim. 31 déc."),
+        "none": stay("lun. 30 déc.", "lun. 31 déc. 2023"),  # a Monday in none of 2022 to 2024 but the last
+        "other": stay("mer. 30 déc.", "xyz. 31 déc."),
+        "printed": stay("sam. 30 déc. 2023", "mar. 2 janv. 2024"),
+    }
+    rows = [(k, 1, 1, "Réservation confirmée : Ann arrive", b, datetime.date(2023, 12, 20)) for k, b in bodies.items()]
+    matched = extract.match_rules(reservation_rows(spark, rows))
+    d = datetime.date
+    dates = lambda by_weekday: {r.message_id: (r.arrival_date, r.departure_date) for r in extract.extracted_fields(matched, by_weekday).collect()}
+    assert dates(False)["over"] == (d(2023, 12, 30), d(2023, 1, 2))
+    assert dates(True) == {
+        "over": (d(2023, 12, 30), d(2024, 1, 2)), "fits": (d(2023, 12, 30), d(2023, 12, 31)), "none": (d(2024, 12, 30), d(2023, 12, 31)),
+        "other": (d(2023, 12, 30), d(2023, 12, 31)), "printed": (d(2023, 12, 30), d(2024, 1, 2)),
+    }
+    report = {r.message_id: tuple(r)[1:] for r in extract.yearless_dates(matched).collect()}
+    assert set(report) == {"over", "fits", "none", "other"}
+    assert report["over"] == ("HM8QJGJ36G", d(2023, 12, 30), d(2024, 1, 2), True, True)
+    assert report["fits"][3:] == (False, False)
+    assert report["none"][3:] == (True, False)

@@ -52,6 +52,7 @@ def test_classify_rules(spark):
         ("6", "TR : Marie a laissé 1 étoile", "none", None, None),
         ("7", "Payout sent", "none", None, None),
         ("8", None, "none", None, None),
+        ("9", "Info Reservation confirmed, again: Reservation confirmed - Bo arrives 3 May", "reservation", "Bo", None),
     ]
     df = spark.createDataFrame([(s[0], s[1]) for s in subjects], "message_id string, subject string")
     got = {r.message_id: r for r in mail.classify(df).collect()}
