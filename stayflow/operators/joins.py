@@ -17,17 +17,30 @@ DAY_SECONDS = 86_400
 WEEK_SECONDS = 7 * DAY_SECONDS
 
 
-def _bucket(ts: Column, width: int) -> Column:
-    return F.floor(F.unix_seconds(ts) / F.lit(width))
+#: Spans over this many buckets go into wide ones, each as long as WIDE buckets.
+LONG, WIDE = 26, 1024
 
 
-def _with_buckets(df: DataFrame, start: str, end: str, width: int, lo_name: str) -> DataFrame:
+def _bucket(ts: Column, width: Column | int) -> Column:
+    return F.floor(F.unix_seconds(ts) / width)
+
+
+def _with_buckets(df: DataFrame, start: str, end: str, width: int, suffix: str) -> DataFrame:
+    """Copy each row into the buckets that its span touches.
+
+    A long span goes into wide buckets only, a short one into narrow ones and the one or two wide ones around it.
+    """
     lo = F.least(F.col(start), F.col(end))
     hi = F.greatest(F.col(start), F.col(end))
+    touched = lambda wide: F.transform(
+        F.sequence(_bucket(lo, width * WIDE**wide), _bucket(hi, width * WIDE**wide)), lambda b: F.struct(F.lit(wide).alias("_wide"), b.alias("_bucket"))
+    )
+    is_long = F.unix_seconds(hi) - F.unix_seconds(lo) > LONG * width
     return df.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
         "*",
-        lo.alias(lo_name),
-        F.explode(F.sequence(_bucket(lo, width), _bucket(hi, width))).alias("_bucket"),
+        lo.alias(f"_lo_{suffix}"),
+        is_long.cast("int").alias(f"_long_{suffix}"),
+        F.inline(F.when(is_long, touched(1)).otherwise(F.concat(touched(0), touched(1)))),
     )
 
 
@@ -42,16 +55,18 @@ def interval_join(
 ) -> DataFrame:
     """Pairs of rows, equal on ``on``, whose time spans meet and satisfy ``condition``.
 
-    Each row is copied into every bucket its span touches; a pair is kept
+    Two short spans meet in narrow buckets, pairs with a long one in wide
+    buckets, so that a span of many years takes few rows. A pair is kept
     only in the bucket holding the later of the two span starts, so it is
     emitted exactly once. Any overlap predicate (open or closed ends) implies
     that the spans intersect, so no match is lost. Column names other than
     ``on`` must differ between the sides.
     """
-    lhs = _with_buckets(left, *left_span, bucket_seconds, "_lo_l")
-    rhs = _with_buckets(right, *right_span, bucket_seconds, "_lo_r")
-    canonical = F.col("_bucket") == _bucket(F.greatest("_lo_l", "_lo_r"), bucket_seconds)
-    return lhs.join(rhs, [*on, "_bucket"]).where(canonical & condition).drop("_bucket", "_lo_l", "_lo_r")
+    lhs = _with_buckets(left, *left_span, bucket_seconds, "l")
+    rhs = _with_buckets(right, *right_span, bucket_seconds, "r")
+    width = F.when(F.col("_wide") == 1, bucket_seconds * WIDE).otherwise(bucket_seconds)
+    canonical = (F.col("_wide") == F.greatest("_long_l", "_long_r")) & (F.col("_bucket") == _bucket(F.greatest("_lo_l", "_lo_r"), width))
+    return lhs.join(rhs, [*on, "_wide", "_bucket"]).where(canonical & condition).drop("_wide", "_bucket", "_lo_l", "_lo_r", "_long_l", "_long_r")
 
 
 def substring_join(

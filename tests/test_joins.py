@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stayflow.operators.joins import DAY_SECONDS, interval_join, substring_join
+from stayflow.operators.joins import DAY_SECONDS, WEEK_SECONDS, _with_buckets, interval_join, substring_join
 
 
 def test_interval_join_equals_naive(spark):
@@ -12,7 +12,8 @@ def test_interval_join_equals_naive(spark):
 
     def interval():
         start = base + datetime.timedelta(hours=rng.randint(0, 24 * 90))
-        return start, start + datetime.timedelta(hours=rng.randint(-30, 24 * 20))
+        hours = rng.randint(-30, 24 * 20) if rng.random() < 0.9 else 24 * 365 * rng.randint(1, 1000)
+        return start, start + datetime.timedelta(hours=hours)
 
     left = [(rng.randint(1, 3), f"l{i}", *interval()) for i in range(150)]
     right = [(rng.randint(1, 3), f"r{i}", *interval()) for i in range(150)]
@@ -30,6 +31,11 @@ def test_interval_join_equals_naive(spark):
     assert {(r.lid, r.rid) for r in rows} == want
 
 
+def test_a_very_long_span_takes_few_rows(spark):
+    span = spark.createDataFrame([(datetime.datetime(1500, 1, 1), datetime.datetime(2500, 1, 1))], "s timestamp, e timestamp")
+    assert _with_buckets(span, "s", "e", WEEK_SECONDS, "l").count() < 100
+
+
 def test_substring_join_equals_naive(spark):
     rng = random.Random(3)
     alphabet = "abcAB- "
