@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.operators import analytics, blocked, bookings, calendar, extract, mail, quality, ratings
-from stayflow.plans import ingest
+from stayflow.functions.dates import header_calendar_date
+from stayflow.operators import analytics, blocked, bookings, calendar, cancellations, extract, mail, quality, ratings, reconcile, stays
+from stayflow.plans import catchup, ingest
 from stayflow.session import checkpoint_root, fresh_subdir, use_utc
+from stayflow.sinks import csv_files
 from stayflow.sinks import pages as page_sink
 from stayflow.sources import ical, pages
 from stayflow.sources.tables import Tables, table_path
@@ -131,6 +133,11 @@ def booking_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.booking_extract(t.mail_messages)
 
 
+def yearless_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmations without a printed year, dated by their weekdays, and what that changes."""
+    return extract.yearless_stays(_tables(spark, tables_dir).mail_messages)
+
+
 def booking_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rules that found nothing, per confirmation mail."""
     t = _tables(spark, tables_dir)
@@ -540,3 +547,61 @@ def booking_stream(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_R
         os.path.join(root, "store"), os.path.join(root, "checkpoint"), run_ts,
     )
     return booking_streaming.stored_stream_bookings(spark, os.path.join(root, "store"))
+
+
+# ---------------------------------------------------------------- upkeep and reports
+
+
+def store_catchup(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS, store_dir: str | None = None) -> DataFrame:
+    """Run an archive's yearly exports one after the other over a growing store; one row for each run."""
+    t = _tables(spark, tables_dir)
+    return catchup.catch_up(spark, t, store_dir or fresh_subdir(checkpoint_root(spark), "catchup"), run_ts)
+
+
+def csv_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save stored bookings and blocked periods as CSV files and return the bookings read back."""
+    t = _tables(spark, tables_dir)
+    out = out_dir or fresh_subdir(checkpoint_root(spark), "csv")
+    csv_files.write_bookings(_coerced(t), os.path.join(out, "bookings"))
+    csv_files.write_blocked_periods(pages.blocked_pages_flatten(t.blocked_pages), os.path.join(out, "blocked_periods"))
+    return csv_files.read_bookings(spark, os.path.join(out, "bookings"))
+
+
+def feed_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays on which each listing's latest feed and the stored bookings disagree."""
+    t = _tables(spark, tables_dir)
+    return reconcile.feed_reconcile(t.ical_feeds, _coerced(t))
+
+
+def cancellations_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages archived and events deleted for each cancelled code."""
+    t = _tables(spark, tables_dir)
+    notices = cancellations.cancellation_notices(t.mail_messages)
+    return cancellations.cancellation_counts(notices, pages.booking_pages_flatten(t.booking_pages), t.calendar_events)
+
+
+def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host payout and tourist tax earned by the nights of each month, per listing."""
+    return stays.revenue_by_month(calendar.sync_bookings(_coerced(_tables(spark, tables_dir))))
+
+
+def cleaning_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure days of each listing with the next arrival, without personal details."""
+    return stays.cleaning_schedule(calendar.sync_bookings(_coerced(_tables(spark, tables_dir))))
+
+
+def listing_occupancy_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booked, blocked and free nights per listing and year."""
+    return blocked.listing_occupancy_rollup(occupancy_by_month(spark, tables_dir))
+
+
+def review_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days between departures and their review notices, per listing."""
+    t = _tables(spark, tables_dir)
+    fields = mail.classify(mail.message_fields(t.mail_messages).drop("plain_data").dropDuplicates(["message_id"])).where("class = 'review'")
+    sent = mail.sent_date_column(F.col("snippet"), header_calendar_date(F.col("date_header")))
+    reviews = fields.select("listing_id", "full_name", F.coalesce(sent, F.to_date("received_at")).alias("notice_date"))
+    columns = ["listing_id", "confirmation_code", "name", "departure_date"]
+    stored = bookings.latest_per_code(_coerced(t).where("confirmation_code IS NOT NULL")).select(*columns)
+    new = quality.bookings_new(quality.valid_bookings(extract.booking_extract(t.mail_messages)), pages.booking_pages_flatten(t.booking_pages))
+    return ratings.response_times(ratings.reviewed_stays(reviews, stored.union(new.select(*columns))))

@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.operators import analytics, bookings, calendar, extract, mail, quality, ratings
+from stayflow.operators import analytics, bookings, calendar, cancellations, extract, mail, quality, ratings
 from stayflow.plans import jobs
+from stayflow.sinks import csv_files
 from stayflow.sinks import pages as page_sink
 from stayflow.sources import pages
 from stayflow.sources.tables import Tables
@@ -72,7 +73,7 @@ def run_booking_pages_write(spark: SparkSession, tables_dir: str, out_dir: str,
 
 def run_blocked_pages_write(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: str) -> dict[str, int]:
     """Append pages for new blocked periods to the blocked-period store."""
-    rendered = jobs.blocked_pages_write(spark, tables_dir, run_ts).select("listing_id", "properties")
+    rendered = jobs.blocked_pages_write(spark, tables_dir, run_ts)
     return {"blocked_pages": _append(page_sink.as_page_rows(rendered, run_ts), out_dir, "blocked_pages", ["id"])}
 
 
@@ -142,6 +143,28 @@ def run_bookings_archive(spark: SparkSession, tables_dir: str, out_dir: str, cod
     }
 
 
+def run_cancellations_apply(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
+    """Write the booking and event tables without the cancelled stays, then acknowledge the notices."""
+    t = Tables(spark, tables_dir)
+    notices = _stage(cancellations.cancellation_notices(t.mail_messages), out_dir, "cancellation_notices")
+    flat = pages.booking_pages_flatten(t.booking_pages)
+    counts = {
+        "cancellations": _overwrite(cancellations.cancellation_counts(notices, flat, t.calendar_events), out_dir, "cancellations"),
+        "booking_pages": _overwrite(bookings.bookings_archive_table(t.booking_pages, flat, notices), out_dir, "booking_pages"),
+        "calendar_events": _overwrite(cancellations.events_after(notices, t.calendar_events), out_dir, "calendar_events"),
+    }
+    # Acknowledge last, once everything above has been written.
+    counts["mail_messages"] = _overwrite(cancellations.acknowledged_mail(notices, t.mail_messages), out_dir, "mail_messages")
+    return counts
+
+
+def run_csv_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Save the stored bookings and blocked periods as CSV files for the dashboard."""
+    t = Tables(spark, tables_dir)
+    csv_files.write_bookings(bookings.booking_coerce(pages.booking_pages_flatten(t.booking_pages)), os.path.join(out_dir, "bookings_csv"))
+    csv_files.write_blocked_periods(pages.blocked_pages_flatten(t.blocked_pages), os.path.join(out_dir, "blocked_csv"))
+
+
 def run_events_purge(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
     """Write the event table without booking-style events."""
     t = Tables(spark, tables_dir)

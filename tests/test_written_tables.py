@@ -20,6 +20,13 @@ def test_second_run_over_the_same_folder_adds_nothing(spark, sf0001):
     assert ingest.run_blocked_sync(spark, sf0001, out, RUN_TS)["inserted_periods"] == 0
 
 
+def test_a_later_run_makes_no_second_page(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="stayflow-run-")
+    for run, table in ((writers.run_booking_pages_write, "booking_pages"), (writers.run_blocked_pages_write, "blocked_pages")):
+        assert run(spark, sf0001, out, RUN_TS)[table] > 0
+        assert run(spark, sf0001, out, "2026-02-02 00:00:00")[table] == 0
+
+
 def test_deleting_events_keeps_those_without_summary(spark, sf001):
     events = Tables(spark, sf001).calendar_events.distinct()
     without = events.where("summary IS NULL").count()
