@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.components import connected_components
@@ -42,14 +42,14 @@ FILTER_BITS = 1 << 26
 COMPARED_TOGETHER = 1_000
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a few megabytes of text each, or one document."""
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with ``size`` bytes of text each, or one document."""
     sizes = pc.binary_length(batch.column("text").cast(pa.binary())).fill_null(0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
         done = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, done + size, side="right")))
         yield batch.slice(start, end - start)
         start = end
 
@@ -228,7 +228,8 @@ def may_link(a: Column, b: Column) -> Column:
 def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     """Those of the distinct pairs (a, b) whose sets are alike, by their whole texts.
 
-    nodes has (node, doc_id) for each document. Only texts that occur in a pair are fetched.
+    nodes has (node, doc_id) for each document. Only texts that occur in a pair are moved, each straight to
+    where it is compared. A node with many partners is compared in several parts.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +237,10 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) ->
         for batch in batches:
             for part in slices(batch):
                 linked = []
-                for is_centre, shingles in zip(part.column("is_centre").to_pylist(), shingle_sets(part.column("text"), k), strict=True):
+                for node, is_centre, shingles in zip(part.column("node").to_pylist(), part.column("is_centre").to_pylist(), shingle_sets(part.column("text"), k), strict=True):
+                    if set_name(shingles) != node:  # another text with the same doc_id
+                        linked.append(False)
+                        continue
                     if is_centre:
                         centre = shingles
                     small, large = sorted((centre, shingles), key=len)
@@ -244,14 +248,14 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) ->
                     linked.append(not is_centre and fits and SHARED * len(np.intersect1d(small, large, assume_unique=True)) >= SIZES * (len(small) + len(large)))
                 yield pa.RecordBatch.from_arrays([part.column("a"), part.column("node")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = staged(wanted.join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"), "pair-nodes")
-    texts = staged(_texts_of(docs, wanted, k), "pair-texts")
     crowds = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("long").alias("parts"))
     members = pairs.join(crowds, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("node"), F.lit(False).alias("is_centre"))
     centres = crowds.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("node"), F.lit(True).alias("is_centre"))
-    rows = members.union(centres).join(texts, "node").repartition("a", "part").sortWithinPartitions("a", "part", F.desc("is_centre"))
-    return rows.select("a", "node", "is_centre", "text").mapInArrow(compare, "a long, b long")
+    places = members.union(centres).join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
+    places = staged(places, "pair-places")
+    texts = docs.select(F.col("doc_id").alias("own_id"), "text").where(_may_be_wanted(docs["doc_id"], places))
+    rows = texts.join(places, F.col("own_id").eqNullSafe(F.col("doc_id"))).select("a", "part", "node", "is_centre", "text")
+    return rows.repartition("a", "part").sortWithinPartitions("a", "part", F.desc("is_centre")).mapInArrow(compare, "a long, b long")
 
 
 def _may_be_wanted(doc_id: Column, wanted: DataFrame) -> Column:
@@ -271,19 +275,6 @@ def _may_be_wanted(doc_id: Column, wanted: DataFrame) -> Column:
     return is_set(F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)))
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """(node, text) with a text for each of the nodes (node, doc_id)."""
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                same = [set_name(s) == node for s, node in zip(shingle_sets(part.column("text"), k), part.column("node").to_pylist(), strict=True)]
-                yield part.select(["node", "text"]).filter(pa.array(same, pa.bool_()))
-
-    own = docs.select(F.col("doc_id").alias("own_id"), "text").where(_may_be_wanted(docs["doc_id"], nodes))
-    return own.join(nodes, F.col("own_id").eqNullSafe(F.col("doc_id"))).select("node", "text").mapInArrow(check, "node long, text string")
-
-
 def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of docs, over its whole text.
 
@@ -312,11 +303,13 @@ def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
     links = staged(linked_pairs(stars, docs, nodes, k), "star-links")
     groups = connected_components(links)
 
-    # Rows of a list that agree in group, size and rank meet others in the same way: one stands for all.
+    # Lists of a single group are done with. In the others, rows that agree in group, size and rank meet others
+    # in the same way: one stands for all.
+    by_key = Window.partitionBy("key")
     grouped = lists.join(groups, "node", "left").select("key", "place", F.coalesce("component", "node").alias("group"), "node")
-    cells = grouped.select("key", "place", "group").distinct()
-    mixed = cells.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    cells = staged(cells.join(mixed, "key"), "list-cells")
+    mixed = F.min("group").over(by_key) < F.max("group").over(by_key)
+    grouped = staged(grouped.withColumn("mixed", mixed).where("mixed").drop("mixed"), "open-lists")
+    cells = staged(grouped.select("key", "place", "group").distinct(), "list-cells")
     meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & may_link(F.col("x.place"), F.col("y.place"))
     met = cells.alias("x").join(cells.alias("y"), meet).select("x.key", *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("place", "group")))
     side = lambda s: grouped.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("place", "group", "node")))
