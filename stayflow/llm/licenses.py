@@ -2,12 +2,14 @@
 
 All runs of two words of all documents are joined with those of the templates. A match votes for the
 diagonal "place in the document minus place in the template": a copied passage collects its votes on one
-diagonal, or on neighbouring ones where words were added or left out.
+diagonal, or on neighbouring ones where words were added or left out. The spans found are then checked: names
+must be there word by word, and notices with the words that tell them from those of other licences.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,27 @@ from stayflow.llm.words import ALPHANUMERIC, batch_words
 
 #: Short names of licences; each place where all words follow one another counts.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Sentences of licence notices; most of a sentence has to be there.
+#: Sentences of licence notices, of which most has to be there: label, and words that must be.
 NOTICES = {
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under a creative commons attribution license": "cc-by",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "you may not use this file except in compliance with the license": "apache",
-    "you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("mit", "free of charge"),
+    "you may not use this file except in compliance with the license": ("apache", "compliance with the license"),
+    "you can redistribute it and or modify it under the terms of the gnu general public license": ("gpl", "gnu general public license"),
+    "redistribution and use in source and binary forms with or without modification are permitted": ("bsd", "source and binary forms"),
 }
+#: Conditions of the Creative Commons licences: short names, and how they are written out.
+CONDITIONS = {"nc": ("noncommercial", "non commercial"), "sa": ("sharealike", "share alike"), "nd": ("noderivatives", "noderivs", "no derivatives")}
+
+
+def creative_commons_names() -> dict[str, str]:
+    """Names of all Creative Commons licences that ask for attribution, short and written out, with their labels."""
+    names = {f"cc by {version} 0": "cc-by" for version in (2, 3, 4)}
+    for parts in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        label = "-".join(("cc", "by", *parts))
+        names |= {" ".join((*start, "cc", "by", *parts)): label for start in (("under",), ()) if start or parts}
+        names |= {" ".join(("creative commons attribution", *written)): label for written in product(*(CONDITIONS[c] for c in parts))}
+    return names
+
+
 GRAM = 2
 #: A notice may have this many words more or less than its template between two matching parts.
 DRIFT = 2
@@ -50,21 +64,28 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "place", "value"])
 
 
-def template_grams(docs: DataFrame, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """Hash and place of each run of words in the templates; their number is fixed."""
+def template_grams(docs: DataFrame, phrases: dict[str, str], notices: dict[str, tuple[str, str]]) -> DataFrame:
+    """Hash and place of each run of words in the templates; their number is fixed.
+
+    ``needed`` has the places that a span can't lack: all of a phrase's or name's.
+    """
     rows = []
-    for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
+    exact = [(text, label, text, kind) for kind, names in (("phrase", phrases), ("name", creative_commons_names())) for text, label in names.items()]
+    for number, (text, label, words, kind) in enumerate([*exact, *((text, *about, "notice") for text, about in notices.items())]):
         hashes, _ = batch_words(pa.array([text]), ALPHANUMERIC).grams(GRAM)
-        rows += [(int(h), number, label, number < len(phrases), at, len(hashes)) for at, h in enumerate(hashes.view(np.int64))]
-    return docs.sparkSession.createDataFrame(rows, "gram long, template int, label string, is_phrase boolean, at int, n_grams int")
+        first = text[: text.index(words)].count(" ")
+        needed = list(range(first, first + words.count(" ")))
+        rows += [(int(h), number, label, kind, at, len(hashes), needed) for at, h in enumerate(hashes.view(np.int64))]
+    return docs.sparkSession.createDataFrame(rows, "gram long, template int, label string, kind string, at int, n_grams int, needed array<int>")
 
 
-def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
+def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, str]] = NOTICES) -> DataFrame:
     """For each row of docs: n_words, the places of phrases, their labels, all labels and a score.
 
     n_base counts the places where a phrase stands, first_word and last_word are the smallest and largest
-    of them (null if there are none). labels also has those of notices of which three quarters are found;
-    score is the largest share found of any template, 1 for a phrase. Texts are read without regard to
+    of them (null if there are none). labels also has those of Creative Commons names, the longest at each
+    place, and of notices of which three quarters are found, their telling words included; score is the
+    largest share found of any template, 1 for a phrase. Texts are read without regard to
     the case of A-Z. A null text has no words. Repeated rows are all returned, an empty table gives an
     empty result, and other columns are ignored.
     """
@@ -76,12 +97,16 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
 
     document = ["doc_id", "text_hash"]
     start = (F.col("place") - F.col("at")).alias("start")
-    votes = rows.where("place IS NOT NULL").groupBy(*document, "template", "label", "is_phrase", "n_grams", start).agg(F.collect_set("at").alias("found"))
+    votes = rows.where("place IS NOT NULL").groupBy(*document, "template", "label", "kind", "n_grams", "needed", start).agg(F.collect_set("at").alias("found"))
     near = Window.partitionBy(*document, "template").orderBy("start").rangeBetween(-DRIFT, DRIFT)
-    merged = F.when(F.col("is_phrase"), F.size("found")).otherwise(F.size(F.array_distinct(F.flatten(F.collect_list("found").over(near)))))
-    spans = votes.withColumn("share", merged / F.col("n_grams"))
-    is_base = F.col("is_phrase") & (F.col("share") == 1)
-    is_found = is_base | ~F.col("is_phrase") & (F.col("share") >= LEAST_COVERAGE)
+    merged = F.when(F.col("kind") == "notice", F.array_distinct(F.flatten(F.collect_list("found").over(near)))).otherwise(F.col("found"))
+    spans = votes.withColumn("found", merged).withColumn("share", F.size("found") / F.col("n_grams"))
+    is_there = (F.size(F.array_except("needed", "found")) == 0) & (F.col("share") >= LEAST_COVERAGE)
+    spans = spans.where(is_there | (F.col("kind") == "notice"))
+    longest = F.max("n_grams").over(Window.partitionBy(*document, "kind", "start"))
+    spans = spans.withColumn("longest", longest)
+    is_base = F.col("kind") == "phrase"
+    is_found = is_there & ((F.col("kind") != "name") | (F.col("n_grams") == F.col("longest")))
     found = spans.where(is_found).groupBy(*document).agg(
         F.count(F.when(is_base, 1)).alias("n_base"),
         F.min(F.when(is_base, F.col("start"))).alias("first_word"),
