@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.llm.packing import packed, unpacked
 from stayflow.llm.staging import staged
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -84,3 +85,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     for field in schema:
         field.nullable = True
     return joined.mapInArrow(reassemble, schema)
+
+
+def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    """The rows of docs with all their columns and such lines taken out of text."""
+    own = ("doc_id", "text")
+    return unpacked(drop_repeated_lines(packed(docs, own), **options), docs, own)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayflow.llm.packing import packed, unpacked
 from stayflow.llm.staging import staged
 
 #: Keys have 63 bits; the first 12 give the range.
@@ -96,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: the columns of docs, each document as often as it is taken."""
-    columns = docs.columns
-    mixed = mix_sources(docs, **options)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*columns)
+    """The mix itself: the rows of docs with all their columns, each as often as it is taken."""
+    own = ("doc_id", "source", "text")
+    mixed = mix_sources(packed(docs, own), **options)
+    return unpacked(mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))), docs, own)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from stayflow.llm import byte_bpe, fingerprints, jaccard_join, lexical_search, licenses, line_dedup, metric_search, mixing, secret_scan, toxicity, url_rules
 from stayflow.llm import token_counts as token_counting
+from stayflow.llm.staging import use_small_batches
 from stayflow.sources.tables import table_path
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(table_path(tables_dir, "documents"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.session import checkpoint_root, fresh_subdir
 
@@ -15,3 +15,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = fresh_subdir(checkpoint_root(df.sparkSession), name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, so that memory doesn't depend on how long texts are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))

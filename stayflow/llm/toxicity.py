@@ -8,15 +8,19 @@ Aho-Corasick automaton finds its terms in a text; those inside a harmless phrase
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayflow.llm.jaccard_join import slices
+from stayflow.llm.staging import staged
+
 #: Letters that look alike, and digits and signs written for letters.
 LOOKALIKES = str.maketrans(
     "аеорсухіјѕАВЕКМНОРСТХІΑΒΕΖΗΙΚΜΝΟΡΤΥΧαοριν" "013457@$",
@@ -31,60 +35,56 @@ def fold(text: str) -> str:
     return text.translate(LOOKALIKES).lower()
 
 
-def learn_lexicon(labelled: DataFrame, least_contexts: int = 8, least_weight: float = 2.0, most_terms: int = 5_000) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, least_contexts: int = 8, least_weight: float = 2.0) -> dict[str, float]:
     """Weights of the words that tell toxic documents (toxic = 1) from others.
 
     A word counts once for each different word before it, so that copies of one document don't make their
-    words look typical. The weight is the logarithm of how much more common the word is in toxic ones.
+    words look typical. The weight is the logarithm of how much more common the word is in toxic ones. The
+    lexicon can't have more words than the labelled documents, whose number is bounded.
     """
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, size=1 << 18)):
             seen = set()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist(), strict=True):
+            for text, toxic in zip(part.column("text").to_pylist(), part.column("toxic").to_pylist(), strict=True):
                 words = WORD.findall(fold(text or ""))
                 seen.update(zip(words, ["", *words], [toxic] * len(words), strict=False))
             columns = zip(*seen, strict=True) if seen else ([], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32()), strict=True)], ["word", "before", "toxic"])
 
     pairs = labelled.select("text", "toxic").mapInArrow(contexts, "word string, before string, toxic int").distinct()
-    counts = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
-    total = pairs.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")).first()
+    counts = staged(pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other")), "word-contexts")
+    total = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).first()
     if not total.toxic or not total.other:
         return {}
     weight = F.log((F.col("toxic") + 0.5) / total.toxic) - F.log((F.col("other") + 0.5) / total.other)
     terms = counts.where(F.col("toxic") >= least_contexts).withColumn("weight", weight).where(F.col("weight") >= least_weight)
-    return {r.word: r.weight for r in terms.orderBy(F.desc("weight"), "word").limit(most_terms).collect()}
-
+    return {r.word: r.weight for r in terms.orderBy("word").collect()}
 
-def lexicon_hits(docs: DataFrame, lexicon: dict[str, float], keep_text: bool = False, harmless: tuple[str, ...] = HARMLESS) -> DataFrame:
-    """The columns of docs, text only if asked for, with hits (summed weights of the terms found) and n_words."""
-    shared = docs.sparkSession.sparkContext.broadcast((lexicon, harmless))  # at most most_terms words
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, phrases = shared.value
-        automaton = ahocorasick.Automaton()
-        for term in {**dict.fromkeys(phrases, 0.0), **terms}:
-            automaton.add_word(term, (len(term), terms.get(term, 0.0)))
-        automaton.make_automaton()
+class Lexicon:
+    """Finds weighted terms in texts; those inside a harmless phrase don't count."""
 
-        def hits(text: str) -> float:
-            found = []
-            for last, (length, weight) in automaton.iter(text) if len(automaton) else ():
-                start, end = last + 1 - length, last + 1
-                if not (text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()):
-                    found.append((start, end, weight))
-            calm = [(s, e) for s, e, w in found if not w]
-            return sum(w for s, e, w in found if w and not any(a <= s and e <= b for a, b in calm))
+    def __init__(self, terms: dict[str, float], harmless: tuple[str, ...] = HARMLESS):
+        self.automaton = ahocorasick.Automaton()
+        for term in {**dict.fromkeys(harmless, 0.0), **terms}:
+            self.automaton.add_word(term, (len(term), terms.get(term, 0.0)))
+        self.automaton.make_automaton()
 
-        for batch in batches:
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            names = [c for c in batch.schema.names if keep_text or c != "text"]
-            new = [pa.array([float(hits(fold(x))) for x in texts], pa.float64()), pa.array([len(x.split()) for x in texts], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *new], [*names, "hits", "n_words"])
+    def hits(self, text: str) -> float:
+        """Summed weights of the terms in a folded text."""
+        found = []
+        for last, (length, weight) in self.automaton.iter(text) if len(self.automaton) else ():
+            start, end = last + 1 - length, last + 1
+            if not (text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()):
+                found.append((start, end, weight))
+        calm = [(s, e) for s, e, w in found if not w]
+        return sum(w for s, e, w in found if w and not any(a <= s and e <= b for a, b in calm))
 
-    fields = [f"`{name}` {kind}" for name, kind in docs.dtypes if keep_text or name != "text"]
-    return docs.mapInArrow(search, ", ".join([*fields, "hits double", "n_words long"]))
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithms of the hits and of the number of words of each text."""
+        counts = [(self.hits(fold(text)), len(text.split())) for text in (x.as_py() or "" for x in texts)]
+        return tuple(np.log1p(np.array(counts, float).reshape(-1, 2)).T)
 
 
 def is_held_out(doc_id) -> F.Column:
@@ -93,39 +93,74 @@ def is_held_out(doc_id) -> F.Column:
 
 
 class ToxicityModel:
-    """Lexicon and the logistic curve over (hits, length) that turns them into a score."""
+    """A lexicon and the logistic curve over (hits, length) that turns them into a score."""
 
     def __init__(self, docs: DataFrame, labels: DataFrame, fit_rows: int = 10_000):
         """Learn from at most fit_rows labelled documents, chosen by a hash of their ids, none held out."""
         usable = labels.where(~is_held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         chosen = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-        labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-        self.lexicon = learn_lexicon(labelled)
+        labelled = staged(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "toxicity-labels")
+        self.terms = learn_lexicon(labelled)
         self.curve = (0.0, 0.0, -50.0)
-        if self.lexicon:
-            rows = self._features(lexicon_hits(labelled, self.lexicon))
+        if self.terms:
+            rows = staged(self._fit_rows(labelled), "toxicity-features")
             rows = VectorAssembler(inputCols=["strength", "length"], outputCol="features").transform(rows)
             fitted = LogisticRegression(labelCol="toxic", regParam=1e-3).fit(rows)
             self.curve = (*map(float, fitted.coefficients), float(fitted.intercept))
 
-    @staticmethod
-    def _features(hits: DataFrame) -> DataFrame:
-        return hits.withColumn("strength", F.log1p("hits")).withColumn("length", F.log1p("n_words"))
+    def _fit_rows(self, labelled: DataFrame) -> DataFrame:
+        shared = labelled.sparkSession.sparkContext.broadcast(self.terms)
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon = Lexicon(shared.value)
+            for part in (part for batch in batches for part in slices(batch)):
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), *map(pa.array, lexicon.features(part.column("text")))], ["toxic", "strength", "length"])
+
+        return labelled.mapInArrow(measure, "toxic int, strength double, length double")
+
+    def _scored(self, docs: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray]]]:
+        """Function that gives the rows of a task in small parts, with their scores."""
+        shared = docs.sparkSession.sparkContext.broadcast((self.terms, self.curve))
+
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+            terms, (strength, length, start) = shared.value
+            lexicon = Lexicon(terms)
+            for part in (part for batch in batches for part in slices(batch)):
+                hits, words = lexicon.features(part.column("text"))
+                yield part, np.round(1 / (1 + np.exp(-(hits * strength + words * length + start))), 6)
+
+        return scored
 
-    def score(self, docs: DataFrame, keep_text: bool = False) -> DataFrame:
-        """The columns of docs, text only if asked for, with score from 0 to 1.
+    def score(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, score) for each row of docs, from 0 to 1.
 
         A text without any term of the lexicon, such as a null or empty one, scores what the curve gives
-        to no hits. Without usable labels every score is 0. Repeated rows are all returned, and an empty
-        table gives an empty result. Columns of docs named score, hits, n_words, strength or length are
-        left out.
+        to no hits. Without usable labels every score is 0. Repeated rows are all returned, an empty table
+        gives an empty result, and other columns are ignored.
         """
-        a, b, c = self.curve
-        rows = self._features(lexicon_hits(docs.drop("score", "hits", "n_words", "strength", "length"), self.lexicon, keep_text))
-        curve = 1 / (1 + F.exp(-(F.col("strength") * a + F.col("length") * b + c)))
-        return rows.withColumn("score", F.round(curve, 6)).drop("strength", "length", "hits", "n_words")
+        scored = self._scored(docs)
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, scores in scored(batches):
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        return docs.select("doc_id", "text").mapInArrow(add, f"doc_id {kind}, score double")
+
+    def accepted(self, docs: DataFrame, threshold: float) -> DataFrame:
+        """The rows of docs that score below the threshold, with all their columns, whatever their names."""
+        scored = self._scored(docs)
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, scores in scored(batches):
+                yield part.filter(pa.array(scores < threshold))
+
+        return docs.mapInArrow(keep, docs.schema)
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below the threshold."""
-    return ToxicityModel(docs, labels).score(docs, keep_text=True).where(F.col("score") < threshold).select(*docs.columns)
+    """The documents that score below the threshold, unchanged.
+
+    Null and empty texts stay. Repeated rows stay or go together. An empty table gives an empty result.
+    """
+    return ToxicityModel(docs, labels).accepted(docs, threshold)

@@ -161,6 +161,7 @@ def test_toxicity_learns_terms_and_folds_letters(spark, documents, words):
     new = documents(["what an 1d1ot you are", "аn іdіоt", "a sore loser wins", "nothing here", None, "idiotic"])
     assert [r.score >= 0.7 for r in model.score(new).orderBy("doc_id").collect()] == [True, True, False, False, False, False]
     assert toxicity.ToxicityModel(documents(texts), labels.limit(0)).score(new).agg(F.max("score")).first()[0] == 0
+    assert sorted(r.doc_id for r in model.accepted(new, 0.7).collect()) == [2, 3, 4, 5]
 
 
 def test_license_phrases_and_notices(documents):
@@ -173,6 +174,32 @@ def test_license_phrases_and_notices(documents):
     ]
 
 
+def test_license_names_are_told_apart(documents):
+    lgpl = "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by", "This text is CC BY-SA 4.0": "cc-by-sa", "(CC-BY-NC-ND 3.0)": "cc-by-nc-nd", "licensed under CC BY-NC": "cc-by-nc",
+        "licensed under a Creative Commons Attribution-NonCommercial license": "cc-by-nc", "Creative Commons Attribution Non-Commercial Share Alike": "cc-by-nc-sa",
+        "Creative Commons Attribution license, or under CC BY-ND": "cc-by,cc-by-nd", "in cc by the way": "",
+        lgpl.replace("General ", ""): "", lgpl.replace("Lesser ", ""): "gpl",
+    }
+    rows = licenses.find_licenses(documents(list(texts))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(texts.values())
+
+
+def test_license_places_equal_a_search_word_by_word(documents):
+    rng = np.random.default_rng(9)
+    vocabulary = ["MIT", "license", "License,", "Apache", "general", "public", "é", "x-y"]
+    texts = [" ".join(rng.choice(vocabulary, n)) for n in range(200)] + ["word " * 200_000 + "MIT license"] * 2
+    expected = []
+    for text in texts:
+        found = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(found)) if found[i : i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        expected.append((len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))))
+    rows = licenses.find_licenses(documents(texts)).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows] == expected
+
+
 def test_empty_tables(spark, documents):
     docs = documents([])
     ranks = byte_bpe.read_ranks()
