@@ -12,33 +12,37 @@ from pyspark.sql import functions as F
 
 from stayflow.llm import byte_bpe, jaccard_join, line_dedup, mixing, toxicity
 from stayflow.llm.queries import documents
-from stayflow.llm.staging import staged
+from stayflow.llm.staging import staged, use_small_batches
 from stayflow.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model accepts; it learns from the labels beside the documents."""
+    use_small_batches(spark)
     return toxicity.without_toxic(docs, spark.read.parquet(table_path(sf_dir, "labels")))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that others share, with n_chars of the remaining text."""
-    cleaned = line_dedup.drop_repeated_lines(docs)
-    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    use_small_batches(spark)
+    return line_dedup.without_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    use_small_batches(spark)
     return jaccard_join.keep_one_of_each_group(docs).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
+    use_small_batches(spark)
     return mixing.mixed_documents(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and a digest of the text that they decode to."""
+    use_small_batches(spark)
     ranks = byte_bpe.read_ranks()
     encoded = byte_bpe.encode(docs, ranks)
     decoded = byte_bpe.decode(spark, F.col("ids"), ranks)
