@@ -2,7 +2,8 @@
 
 Of all runs of three words, those are anchors whose word with the smallest hash stands at an edge of the
 run. Whether a run is an anchor depends on its own words alone, so a passage has the same anchors in every
-document. A fingerprint is the list of a document's smallest anchor hashes, a fair sample of all of them.
+document, and their places tell where it stands. Texts are compared by all their anchors; a fingerprint is a
+short digest of them.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longer words are read in pieces, so that scripts without spaces have anchors too.
-WORD = r"[^\x20\x09-\x0D]{1,12}"
-#: Anchors in a fingerprint.
-SKETCH = 64
+#: Scripts without spaces; each of their letters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+"
+#: Hashes in the digest.
+DIGEST = 64
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,29 +26,41 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """Sorted smallest anchor hashes; a text without anchors has its own hash instead."""
+    """All anchors of a text in order: their hashes, and the numbers of their first words, from 0."""
 
     def chosen(words: Column) -> Column:
         def anchor(first: Column, at: Column) -> Column:
             middle, last = F.get(words, at + 1), F.get(words, at + 2)
-            return F.when(~((middle < first) & (middle < last)), F.xxhash64(first, middle, last))
+            is_anchor = last.isNotNull() & ~((middle < first) & (middle < last))
+            return F.when(is_anchor, F.struct(F.xxhash64(first, middle, last).alias("hash"), at.alias("at")))
 
-        found = F.array_compact(F.transform(words, anchor))
-        return F.slice(F.sort_array(F.array_distinct(found)), 1, SKETCH)
+        return F.array_compact(F.transform(words, anchor))
 
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word))
-    return _let(_let(words, chosen), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(text))))
+    return _let(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda word: F.xxhash64(word)), chosen)
+
+
+def document_anchors(docs: DataFrame) -> DataFrame:
+    """(doc_id, anchors) with all anchors of each whole text, to find shared passages and their places.
+
+    Null and empty texts, and those of fewer than three words, have none.
+    """
+    return docs.select("doc_id", anchors(F.coalesce("text", F.lit(""))).alias("anchors"))
+
+
+def anchor_set(text: Column) -> Column:
+    """The distinct anchor hashes of a text; one without anchors has its own hash instead."""
+    found = lambda hashes: F.when(F.size(hashes) > 0, hashes).otherwise(F.array(F.xxhash64(text)))
+    return _let(F.array_distinct(anchors(text)["hash"]), found)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    overlap = lambda u: F.size(F.array_intersect(u, F.array_intersect(a, b))) / F.size(u)
-    return _let(_let(union, overlap), lambda jaccard: 2 * jaccard / (1 + jaccard))
+    """Share of anchors that two texts have in common, from 0 to 1."""
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
 def fingerprint(found: Column) -> Column:
-    return F.lower(F.array_join(F.transform(found, F.hex), ""))
+    """Digest of a set of anchors: the smallest hashes, a fair sample of all."""
+    return F.lower(F.array_join(F.transform(F.slice(F.sort_array(found), 1, DIGEST), F.hex), ""))
 
 
 def id_ranges(docs: DataFrame, ranges: int) -> list[int]:
@@ -100,9 +114,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.left("text", (F.col("n_chars") - half).cast("int")), F.left(F.coalesce("next_text", F.lit("")), half))
     rows = with_next_text(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    rows = rows.select("range", "is_copy", "doc_id", "text", "n_chars", F.when(~F.col("is_copy"), edited).alias("edited"), anchors(F.col("text")).alias("own"))
+    rows = rows.select("range", "is_copy", "doc_id", "text", "n_chars", F.when(~F.col("is_copy"), edited).alias("edited"), anchor_set(F.col("text")).alias("own"))
     rows = rows.withColumn("next", F.lead("own").over(in_order())).where("NOT is_copy")
-    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "next", anchors(F.col("edited")).alias("changed"))
+    rows = rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "own", "next", anchor_set(F.col("edited")).alias("changed"))
     return rows.select(
         "doc_id",
         "n_chars",

@@ -77,6 +77,24 @@ def test_fingerprints_of_edited_texts(documents, words):
     assert all(0.3 < r.near_edited < 0.7 and r.near_next == 0 for r in rows[:3])
 
 
+def test_anchors_locate_a_shared_passage(documents):
+    rng = np.random.default_rng(4)
+    text = lambda n, letter: [f"{letter}{i}" for i in rng.integers(10**6, size=n)]
+    shared = text(60, "s")
+    texts = [text(7_000, "a") + shared + text(13_000, "b"), text(15_000, "c") + shared + text(5_000, "d")]
+    first, second = ({x.hash: x["at"] for x in r.anchors} for r in fingerprints.document_anchors(documents([" ".join(t) for t in texts])).orderBy("doc_id").collect())
+    places = [(first[h], second[h]) for h in first.keys() & second.keys()]
+    assert len(places) > 20 and all(7_000 <= a <= 7_057 and b - a == 8_000 for a, b in places)
+
+
+def test_an_inserted_letter_changes_only_anchors_near_it(documents):
+    rng = np.random.default_rng(5)
+    text = "".join(chr(0x4E00 + i) for i in rng.integers(5_000, size=3_000))
+    rows = fingerprints.document_anchors(documents([text, "一" + text, text[:1_500] + "一" + text[1_500:], None, "one two"])).orderBy("doc_id").collect()
+    plain, before, within, *none = ({x.hash for x in r.anchors} for r in rows)
+    assert len(plain) > 1_000 and len(plain ^ before) <= 3 and len(plain ^ within) <= 6 and none == [set(), set()]
+
+
 def test_highest_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [rng.normal(size=6).round(2).tolist() for _ in range(700)] + [[0.5] * 6] * 12 + [None, [None] * 6, [float("nan")] * 6]
