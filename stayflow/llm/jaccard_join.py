@@ -7,13 +7,14 @@ sets are light is the one with the least expected cost.
 
 A list of many documents never turns into all their pairs. First, each document of a list is compared with
 the one that has the fewest rarer elements, mostly the original of a group of near copies. The links found
-give groups; after that only documents of different groups that could still be alike are compared.
+give groups, and each document a hub that it is close to. Where groups meet in a list, their hubs are compared.
+The Jaccard distance is a metric, so the distance of two hubs tells which documents around them can still be
+alike; only these are compared as well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 from itertools import combinations
 
@@ -40,6 +41,9 @@ COUNTED_TOGETHER = 4_000_000
 FILTER_BITS = 1 << 26
 #: Documents compared with one other in a single task.
 COMPARED_TOGETHER = 1_000
+#: Largest Jaccard distance of linked sets, and a margin for rounding.
+LINK_DISTANCE = (SHARED - 2 * SIZES) / (SHARED - SIZES)
+ROUNDING = 1e-9
 
 
 def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -189,64 +193,87 @@ def postings(docs: DataFrame, k: int, common: np.ndarray, light: int) -> DataFra
 
 
 def shared_lists(rows: DataFrame) -> DataFrame:
-    """The postings of keys with two or more, each with the first of its list (centre, centre_place).
+    """The postings of keys with two nodes or more, each with the first of its list (centre, centre_place).
 
+    Equal postings count once. ``crowded`` marks those that share their list with others besides the centre.
     Lists are read in order, one row after the other, whatever their length.
     """
+    names = ["key", "node", "place", "centre", "centre_place"]
+
+    def marked(columns: list[np.ndarray], crowded: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*_longs(*columns), pa.array(crowded)], [*names, "crowded"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "node", "place", "centre", "centre_place"]
         held = np.empty((5, 0), np.int64)  # the last row so far, whose list may go on
-        follows = False
+        held_at = 0  # its position in that list
         for batch in batches:
             key, node, place = (np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held[:3], names[:3], strict=True))
             if not len(key):
                 continue
-            again = np.concatenate([[follows], key[1:] == key[:-1]])
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
+            key, node, place = key[new], node[new], place[new]
+            again = np.concatenate([[held_at > 0], key[1:] == key[:-1]])
             first = np.maximum.accumulate(np.where(again, 0, np.arange(len(key))))
-            centre, centre_place = node[first], place[first]
-            if follows:  # the first list began in an earlier batch
+            centre, centre_place, at = node[first], place[first], np.arange(len(key)) - first
+            if held_at:  # the first list began in an earlier batch
                 begun = np.cumsum(~again) == 0
                 centre[begun], centre_place[begun] = held[3, 0], held[4, 0]
+                at[begun] += held_at
+            columns = [key, node, place, centre, centre_place]
             keep = again[:-1] | again[1:]
-            yield pa.RecordBatch.from_arrays(_longs(*(x[:-1][keep] for x in (key, node, place, centre, centre_place))), names)
-            held, follows = np.array([[x[-1]] for x in (key, node, place, centre, centre_place)]), bool(again[-1])
-        if follows:
-            yield pa.RecordBatch.from_arrays(_longs(*held), names)
+            crowded = (at[:-1] > 1) | ((at[:-1] == 1) & again[1:])
+            yield marked([x[:-1][keep] for x in columns], crowded[keep])
+            held, held_at = np.array([[x[-1]] for x in columns]), int(at[-1])
+        if held_at:
+            yield marked(list(held), np.array([held_at > 1]))
 
     in_lists = rows.repartition("key").sortWithinPartitions("key", F.col("place").bitwiseAND(0xFFFFFFFF), "node")
-    return in_lists.mapInArrow(scan, "key long, node long, place long, centre long, centre_place long")
+    return in_lists.mapInArrow(scan, "key long, node long, place long, centre long, centre_place long, crowded boolean")
+
+
+def _size(place: Column) -> Column:
+    return F.shiftright(place, 32)
+
+
+def _left(place: Column) -> Column:
+    """Number of elements of a set from this place on."""
+    return _size(place) - place.bitwiseAND(0xFFFFFFFF)
 
 
 def may_link(a: Column, b: Column) -> Column:
     """Whether two sets can be alike if the elements at these places are the first they share."""
-    size = lambda place: F.shiftright(place, 32)
-    left = lambda place: size(place) - place.bitwiseAND(0xFFFFFFFF)
-    return F.least(left(a), left(b)) * SHARED >= (size(a) + size(b)) * SIZES
+    return F.least(_left(a), _left(b)) * SHARED >= (_size(a) + _size(b)) * SIZES
 
 
-def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """Those of the distinct pairs (a, b) whose sets are alike, by their whole texts.
+def close_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """(a, b, distance, linked) for the distinct pairs (a, b) at most three link distances apart, by whole texts.
+
+    Sets further apart tell nothing about those linked to them.
 
     nodes has (node, doc_id) for each document. Only texts that occur in a pair are moved, each straight to
     where it is compared. A node with many partners is compared in several parts.
     """
 
+    def distance(a: np.ndarray, b: np.ndarray) -> tuple[float, bool]:
+        small, large = sorted((a, b), key=len)
+        if 1 - len(small) / len(large) > 3 * LINK_DISTANCE + ROUNDING:
+            return 1.0, False
+        total, shared = len(small) + len(large), len(np.intersect1d(small, large, assume_unique=True))
+        return 1 - shared / (total - shared), SHARED * shared >= SIZES * total
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre = np.empty(0, np.uint64)
         for batch in batches:
             for part in slices(batch):
-                linked = []
+                found = []
                 for node, is_centre, shingles in zip(part.column("node").to_pylist(), part.column("is_centre").to_pylist(), shingle_sets(part.column("text"), k), strict=True):
-                    if set_name(shingles) != node:  # another text with the same doc_id
-                        linked.append(False)
-                        continue
-                    if is_centre:
+                    own = set_name(shingles) == node  # else another text with the same doc_id
+                    if own and is_centre:
                         centre = shingles
-                    small, large = sorted((centre, shingles), key=len)
-                    fits = SHARED * len(small) >= SIZES * (len(small) + len(large))
-                    linked.append(not is_centre and fits and SHARED * len(np.intersect1d(small, large, assume_unique=True)) >= SIZES * (len(small) + len(large)))
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("node")], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                    found.append(distance(centre, shingles) if own and not is_centre else (1.0, False))
+                distances, linked = (np.array(x) for x in zip(*found, strict=True))
+                rows = pa.RecordBatch.from_arrays([part.column("a"), part.column("node"), pa.array(distances), pa.array(linked)], ["a", "b", "distance", "linked"])
+                yield rows.filter(pa.array(distances <= 3 * LINK_DISTANCE + ROUNDING))
 
     crowds = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("long").alias("parts"))
     members = pairs.join(crowds, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("node"), F.lit(False).alias("is_centre"))
@@ -255,7 +282,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) ->
     places = staged(places, "pair-places")
     texts = docs.select(F.col("doc_id").alias("own_id"), "text").where(_may_be_wanted(docs["doc_id"], places))
     rows = texts.join(places, F.col("own_id").eqNullSafe(F.col("doc_id"))).select("a", "part", "node", "is_centre", "text")
-    return rows.repartition("a", "part").sortWithinPartitions("a", "part", F.desc("is_centre")).mapInArrow(compare, "a long, b long")
+    return rows.repartition("a", "part").sortWithinPartitions("a", "part", F.desc("is_centre")).mapInArrow(compare, "a long, b long, distance double, linked boolean")
 
 
 def _may_be_wanted(doc_id: Column, wanted: DataFrame) -> Column:
@@ -275,6 +302,53 @@ def _may_be_wanted(doc_id: Column, wanted: DataFrame) -> Column:
     return is_set(F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)))
 
 
+def hubs_of(links: DataFrame) -> DataFrame:
+    """(node, hub, off) for the nodes of links: the centre with most links that a node has, and its distance."""
+    crowds = links.groupBy(F.col("a").alias("hub")).agg(F.count(F.lit(1)).alias("crowd"))
+    options = links.select(F.col("b").alias("node"), F.col("a").alias("hub"), F.col("distance").alias("off"))
+    own = crowds.select(F.col("hub").alias("node"), "hub", F.lit(0.0).alias("off"))
+    best = options.union(own).join(crowds, "hub").groupBy("node").agg(F.max_by(F.struct("hub", "off"), F.struct("crowd", "hub")).alias("best"))
+    return best.select("node", "best.hub", "best.off")
+
+
+def links_between_groups(lists: DataFrame, stars: DataFrame, close: DataFrame, groups: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """Links (a, b) that join different groups, enough to join all groups that have any.
+
+    stars has the pairs compared so far, close those of them that were close.
+    """
+    ordered = lambda df, a, b, *more: df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), *more)
+
+    # Pairs with the centre of a list are done with, and so are lists of a single group.
+    by_key = Window.partitionBy("key")
+    grouped = lists.where("crowded").join(groups, "node", "left").select("key", "place", F.coalesce("component", "node").alias("group"), "node")
+    mixed = F.min("group").over(by_key) < F.max("group").over(by_key)
+    grouped = grouped.withColumn("mixed", mixed).where("mixed").drop("mixed")
+    members = grouped.join(hubs_of(close.where("linked")), "node", "left")
+    members = staged(members.select("key", "place", "group", "node", F.coalesce("hub", "node").alias("hub"), F.coalesce("off", F.lit(0.0)).alias("off")), "open-lists")
+
+    cells = members.groupBy("key", "group", "hub").agg(F.max(_left(F.col("place"))).alias("left"), F.min(_size(F.col("place"))).alias("size"))
+    cells = staged(cells, "list-cells")
+    x, y = cells.alias("x"), cells.alias("y")
+    may_hold_link = F.least("x.left", "y.left") * SHARED >= (F.col("x.size") + F.col("y.size")) * SIZES
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & may_hold_link)
+    met = staged(ordered(met, "x.hub", "y.hub").distinct(), "hub-pairs")
+    tested = ordered(stars, "a", "b")
+    new = close_pairs(staged(met.join(tested, ["a", "b"], "left_anti"), "new-hub-pairs"), docs, nodes, k)
+    known = ordered(close, "a", "b", "distance", "linked").join(met, ["a", "b"], "left_semi")
+    hubs = staged(ordered(new, "a", "b", "distance", "linked").union(known).distinct(), "close-hubs")
+
+    # Two documents are alike only if their hubs are no further apart than the way over both of them.
+    apart = hubs.where("NOT linked").select("a", "b", (F.col("distance") - LINK_DISTANCE - ROUNDING).alias("gap"))
+    side = lambda s: members.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("place", "node", "hub", "off")))
+    around = apart.join(side("x"), (F.col("a") == F.col("x_hub")) & (F.col("x_off") + LINK_DISTANCE >= F.col("gap")))
+    both = around.withColumnRenamed("key", "x_key").join(
+        side("y"), (F.col("x_key") == F.col("key")) & (F.col("b") == F.col("y_hub")) & (F.col("x_off") + F.col("y_off") >= F.col("gap")) & may_link(F.col("x_place"), F.col("y_place"))
+    )
+    rest = ordered(both, "x_node", "y_node").distinct().join(tested.union(met), ["a", "b"], "left_anti")
+    more = close_pairs(staged(rest, "other-pairs"), docs, nodes, k)
+    return hubs.where("linked").select("a", "b").union(more.where("linked").select("a", "b"))
+
+
 def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of docs, over its whole text.
 
@@ -300,23 +374,10 @@ def group_similar(docs: DataFrame, k: int = 5) -> DataFrame:
 
     stars = lists.where((F.col("centre") != F.col("node")) & may_link(F.col("place"), F.col("centre_place")))
     stars = staged(stars.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(), "star-pairs")
-    links = staged(linked_pairs(stars, docs, nodes, k), "star-links")
+    close = staged(close_pairs(stars, docs, nodes, k), "close-stars")
+    links = close.where("linked").select("a", "b")
     groups = connected_components(links)
-
-    # Lists of a single group are done with. In the others, rows that agree in group, size and rank meet others
-    # in the same way: one stands for all.
-    by_key = Window.partitionBy("key")
-    grouped = lists.join(groups, "node", "left").select("key", "place", F.coalesce("component", "node").alias("group"), "node")
-    mixed = F.min("group").over(by_key) < F.max("group").over(by_key)
-    grouped = staged(grouped.withColumn("mixed", mixed).where("mixed").drop("mixed"), "open-lists")
-    cells = staged(grouped.select("key", "place", "group").distinct(), "list-cells")
-    meet = (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & may_link(F.col("x.place"), F.col("y.place"))
-    met = cells.alias("x").join(cells.alias("y"), meet).select("x.key", *(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in "xy" for c in ("place", "group")))
-    side = lambda s: grouped.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("place", "group", "node")))
-    pairs = reduce(lambda df, s: df.join(side(s), ["key", f"{s}_place", f"{s}_group"]), "xy", met)
-    pairs = pairs.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
-    tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = staged(linked_pairs(staged(pairs.join(tested, ["a", "b"], "left_anti"), "other-pairs"), docs, nodes, k), "other-links")
+    more = staged(links_between_groups(lists, stars, close, groups, docs, nodes, k), "other-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

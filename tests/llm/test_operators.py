@@ -41,6 +41,33 @@ def test_similar_documents_equal_all_pairs(documents, words):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_documents_linked_through_others_only(documents, words):
+    """Texts that drift apart step by step, and families whose originals are too far apart to be linked."""
+    rng = np.random.default_rng(8)
+    base, texts = words(200).split(), []
+    for n in range(40):
+        at = rng.integers(len(base))
+        base[at] = f"drift{n}"
+        texts.append(" ".join(base))
+    for family in range(3):
+        start = words(150, "f").split()
+        start[: 9 * family] = [f"own{family}x{i}" for i in range(9 * family)]
+        for n in range(25):
+            copy = list(start)
+            for at in rng.choice(len(copy), n % 5, replace=False):
+                copy[at] = words(150, "f").split()[at] if n % 2 else f"e{family}x{n}x{at}"
+            texts.append(" ".join(copy))
+    order = rng.permutation(len(texts))
+    texts = [texts[i] for i in order]
+    sets, group = [shingles(t) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    got = {r.doc_id: r.component_id for r in jaccard_join.group_similar(documents(texts).repartition(5)).collect()}
+    assert got == dict(enumerate(group))
+
+
 def test_mix_meets_targets_and_repeats(documents, words):
     sources = [None if i % 10 == 9 else f"s{i % 7}" for i in range(600)]
     docs = documents([None if i % 50 == 0 else words(5 + i % 20) for i in range(600)], sources=sources)
