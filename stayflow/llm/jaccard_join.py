@@ -326,12 +326,13 @@ def links_between_groups(lists: DataFrame, stars: DataFrame, close: DataFrame, g
     members = grouped.join(hubs_of(close.where("linked")), "node", "left")
     members = staged(members.select("key", "place", "group", "node", F.coalesce("hub", "node").alias("hub"), F.coalesce("off", F.lit(0.0)).alias("off")), "open-lists")
 
-    cells = members.groupBy("key", "group", "hub").agg(F.max(_left(F.col("place"))).alias("left"), F.min(_size(F.col("place"))).alias("size"))
+    cells = members.groupBy("key", "group", "hub").agg(F.max(_left(F.col("place"))).alias("left"), F.min(_size(F.col("place"))).alias("size"), F.max("off").alias("reach"))
     cells = staged(cells, "list-cells")
     x, y = cells.alias("x"), cells.alias("y")
     may_hold_link = F.least("x.left", "y.left") * SHARED >= (F.col("x.size") + F.col("y.size")) * SIZES
-    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & may_hold_link)
-    met = staged(ordered(met, "x.hub", "y.hub").distinct(), "hub-pairs")
+    meetings = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") < F.col("y.group")) & may_hold_link)
+    meetings = ordered(meetings, "x.hub", "y.hub", F.col("x.key").alias("key"), (F.col("x.reach") + F.col("y.reach")).alias("reach"))
+    met = staged(meetings.select("a", "b").distinct(), "hub-pairs")
     tested = ordered(stars, "a", "b")
     new = close_pairs(staged(met.join(tested, ["a", "b"], "left_anti"), "new-hub-pairs"), docs, nodes, k)
     known = ordered(close, "a", "b", "distance", "linked").join(met, ["a", "b"], "left_semi")
@@ -340,9 +341,11 @@ def links_between_groups(lists: DataFrame, stars: DataFrame, close: DataFrame, g
     # Two documents are alike only if their hubs are no further apart than the way over both of them.
     apart = hubs.where("NOT linked").select("a", "b", (F.col("distance") - LINK_DISTANCE - ROUNDING).alias("gap"))
     side = lambda s: members.select("key", *(F.col(c).alias(f"{s}_{c}") for c in ("place", "node", "hub", "off")))
-    around = apart.join(side("x"), (F.col("a") == F.col("x_hub")) & (F.col("x_off") + LINK_DISTANCE >= F.col("gap")))
-    both = around.withColumnRenamed("key", "x_key").join(
-        side("y"), (F.col("x_key") == F.col("key")) & (F.col("b") == F.col("y_hub")) & (F.col("x_off") + F.col("y_off") >= F.col("gap")) & may_link(F.col("x_place"), F.col("y_place"))
+    around = meetings.join(apart, ["a", "b"]).where("reach >= gap").select("key", "a", "b", "gap")
+    both = around.join(side("x").withColumnRenamed("key", "x_key"), (F.col("key") == F.col("x_key")) & (F.col("a") == F.col("x_hub")) & (F.col("x_off") + LINK_DISTANCE >= F.col("gap")))
+    both = both.join(
+        side("y").withColumnRenamed("key", "y_key"),
+        (F.col("key") == F.col("y_key")) & (F.col("b") == F.col("y_hub")) & (F.col("x_off") + F.col("y_off") >= F.col("gap")) & may_link(F.col("x_place"), F.col("y_place")),
     )
     rest = ordered(both, "x_node", "y_node").distinct().join(tested.union(met), ["a", "b"], "left_anti")
     more = close_pairs(staged(rest, "other-pairs"), docs, nodes, k)
