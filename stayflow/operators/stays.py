@@ -1,10 +1,15 @@
-"""Reports on stays by date: what each month earned, and when to clean."""
+"""Reports on stays by date: what each month earned, how early it was booked, and when to clean."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Days before a month begins at which its booked nights are counted.
+LEAD_TIMES = (0, 30, 60, 90, 180)
+
 
 def revenue_by_month(stays: DataFrame) -> DataFrame:
     """Nights, host payout and tourist tax of each listing and month, amounts spread evenly over a stay's nights.
@@ -45,3 +50,30 @@ def cleaning_schedule(stays: DataFrame) -> DataFrame:
         F.datediff("next.day", "day").alias("days_free"),
         F.col("next.guests").alias("next_guests"),
     )
+
+
+def booking_pace(stays: DataFrame, lead_times: Sequence[int] = LEAD_TIMES) -> DataFrame:
+    """Nights of each listing and month that were booked some days before the month began, and a year earlier.
+
+    One row for each lead time, in days. Stays without a booking day (mail_date) or a night take no part.
+    Each stay makes a row for each month that it touches, whatever the number of lead times.
+    """
+    arrival, departure = F.col("arrival_date"), F.col("departure_date")
+    booked = stays.where(F.col("mail_date").isNotNull() & (departure > arrival)).select(
+        "listing_id", "arrival_date", "departure_date", F.to_date("mail_date").alias("booked_on"),
+        F.explode(F.sequence(F.trunc(arrival, "month"), F.trunc(F.date_sub(departure, 1), "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    here = F.datediff(F.least(departure, F.add_months("month", 1)), F.greatest(arrival, "month")).cast("long")
+    by_then = [F.sum(F.when(F.col("booked_on") <= F.date_sub("month", days), here).otherwise(0)) for days in lead_times]
+    months = booked.groupBy("listing_id", "month").agg(F.array(*by_then).alias("booked"), F.sum(here).alias("final_nights"))
+    year_before = Window.partitionBy("listing_id").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    months = months.withColumn("booked_last_year", F.first("booked").over(year_before))
+    leads = F.array(*(F.struct(F.lit(days).alias("days_before"), F.lit(i).alias("at")) for i, days in enumerate(lead_times)))
+    return months.withColumn("lead", F.explode(leads)).select(
+        "listing_id",
+        F.date_format("month", "yyyy-MM").alias("month"),
+        "lead.days_before",
+        F.get("booked", F.col("lead.at")).alias("nights"),
+        "final_nights",
+        F.coalesce(F.get("booked_last_year", F.col("lead.at")), F.lit(0)).cast("long").alias("nights_last_year"),
+    )

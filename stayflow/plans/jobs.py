@@ -585,6 +585,11 @@ def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stays.revenue_by_month(calendar.sync_bookings(_coerced(_tables(spark, tables_dir))))
 
 
+def booking_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nights booked per listing and month at set lead times, against a year earlier."""
+    return stays.booking_pace(calendar.sync_bookings(_coerced(_tables(spark, tables_dir))))
+
+
 def cleaning_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure days of each listing with the next arrival, without personal details."""
     return stays.cleaning_schedule(calendar.sync_bookings(_coerced(_tables(spark, tables_dir))))

@@ -77,3 +77,22 @@ def test_reviews_belong_to_the_latest_fitting_stay(spark, some_stays):
     for r in ratings.response_times(lags).collect():
         own = [d for (listing, _), d in first.items() if listing == r.listing_id]
         assert tuple(r)[1:] == (len(own), pytest.approx(statistics.mean(own)), statistics.median(own), max(own))
+
+
+def test_booking_pace_equals_a_loop_over_nights(spark, some_stays):
+    # Made-up booking days, some after the arrival, some missing; months a year apart occur.
+    rows = [(r[0], r[3] + DAY * (366 * (i % 2)), r[4] + DAY * (366 * (i % 2)), None if i % 11 == 0 else r[3] - DAY * (i * 7 % 250 - 20)) for i, r in enumerate(some_stays[:-1])]
+    nights = defaultdict(list)
+    for listing, arrival, departure, booked in rows:
+        for n in range((departure - arrival).days if booked else 0):
+            nights[listing, (arrival + DAY * n).replace(day=1)].append(booked)
+    count = lambda listing, month, days: sum(b <= month - DAY * days for b in nights.get((listing, month), []))
+    expected = {
+        (listing, f"{month:%Y-%m}", days): (count(listing, month, days), len(booked), count(listing, month.replace(year=month.year - 1), days))
+        for (listing, month), booked in nights.items()
+        for days in (0, 30, 200)
+    }
+    table = spark.createDataFrame(rows, "listing_id long, arrival_date date, departure_date date, mail_date date")
+    got = stays.booking_pace(table, (0, 30, 200)).collect()
+    assert len(got) == len(expected) and any(r.nights_last_year for r in got)
+    assert {(r.listing_id, r.month, r.days_before): (r.nights, r.final_nights, r.nights_last_year) for r in got} == expected
