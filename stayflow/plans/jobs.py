@@ -308,6 +308,17 @@ def blocked_pages_write(spark: SparkSession, tables_dir: str, run_ts: str = DEFA
     return blocked.blocked_pages_write(blocked_new(spark, tables_dir), run_ts)
 
 
+def blocked_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blocked periods of feeds and store, with when they were last seen and when lifted."""
+    t = _tables(spark, tables_dir)
+    return blocked.blocked_refresh(t.ical_feeds, ical.ical_events(t.ical_feeds), dated_blocked_pages(t.blocked_pages)).drop("name")
+
+
+def dated_blocked_pages(stored: DataFrame) -> DataFrame:
+    """Flattened blocked-period pages with the time at which each was stored."""
+    return pages.blocked_pages_flatten(stored).join(stored.select(F.col("id").alias("page_id"), "created_time"), "page_id")
+
+
 def occupancy_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Booked, blocked and free nights per listing and month."""
     t = _tables(spark, tables_dir)

@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.operators import analytics, bookings, calendar, cancellations, extract, mail, quality, ratings
+from stayflow.operators import analytics, blocked, bookings, calendar, cancellations, extract, mail, quality, ratings
 from stayflow.plans import jobs
 from stayflow.sinks import csv_files
 from stayflow.sinks import pages as page_sink
-from stayflow.sources import pages
+from stayflow.sources import ical, pages
 from stayflow.sources.tables import Tables
 from stayflow.streaming.stores import append_new
 
@@ -158,6 +158,18 @@ def run_cancellations_apply(spark: SparkSession, tables_dir: str, out_dir: str)
     return counts
 
 
+def run_blocked_refresh(spark: SparkSession, tables_dir: str, out_dir: str, run_ts: str) -> dict[str, int]:
+    """Write the blocked-period table with new periods added and lifted ones archived."""
+    t = Tables(spark, tables_dir)
+    flat = jobs.dated_blocked_pages(t.blocked_pages)
+    periods = _stage(blocked.blocked_refresh(t.ical_feeds, ical.ical_events(t.ical_feeds), flat), out_dir, "blocked_refresh")
+    new = periods.where("NOT is_stored AND lifted_at IS NULL")
+    # A period that comes back after it was archived gets a page of its own.
+    rows = page_sink.as_page_rows(blocked.blocked_pages_write(new, run_ts), run_ts).withColumn("id", F.sha2(F.concat_ws("|", "id", F.lit(run_ts)), 256))
+    table = blocked.lifted_archived(t.blocked_pages, flat, periods).unionByName(rows)
+    return {"new_periods": new.count(), "blocked_pages": _overwrite(table, out_dir, "blocked_pages.parquet")}
+
+
 def run_csv_snapshot(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Save the stored bookings and blocked periods as CSV files for the dashboard."""
     t = Tables(spark, tables_dir)
