@@ -27,3 +27,8 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001):
             spark.conf.set("spark.sql.shuffle.partitions", "8")
 
     assert rows(1) == rows(13)
+
+
+def test_mail_bodies_are_decoded_in_one_place(spark, sf0001):
+    plan = jobs.yearless_stays(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([step for step in plan.splitlines() if "unbase64" in step]) == 1
