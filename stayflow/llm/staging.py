@@ -1,20 +1,12 @@
-"""Intermediate tables that outlive the executors that wrote them."""
+"""Intermediate tables that outlive the executors that wrote them, and small batches for Python."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from stayflow.session import checkpoint_root, fresh_subdir
+from stayflow.session import staged
 
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write df once to a new folder on the shared storage of ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then neither repeat the work nor depend on the executors that did it.
-    """
-    path = fresh_subdir(checkpoint_root(df.sparkSession), name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged", "use_small_batches"]
 
 
 def use_small_batches(spark: SparkSession) -> None:

@@ -31,7 +31,7 @@ def run_blocked_stream(
     store_dir: str,
     checkpoint_dir: str,
     run_ts: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
 ) -> None:
     """Process every feed file not yet seen by the checkpoint, then stop."""
     use_utc(spark)

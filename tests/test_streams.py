@@ -4,7 +4,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stayflow.operators import mail
-from stayflow.plans import ingest
+from stayflow.plans import ingest, jobs
 from stayflow.sources.tables import Tables
 from stayflow.streaming import blocked_stream, booking_stream
 
@@ -80,3 +80,16 @@ def test_blocked_stream_equals_batch(spark, sf0001):
     streamed = blocked_stream.stored_stream_periods(spark, store).select("listing_id", "start_date", "end_date")
     batch = ingest.blocked_sync(t.ical_feeds, t.blocked_pages).select("listing_id", "start_date", "end_date")
     assert _rows(streamed) == _rows(batch)
+
+
+def test_small_mail_files_are_taken_together(spark, sf0001, monkeypatch, tmp_path):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    for name in os.listdir(sf0001):
+        if name != "mail_messages.parquet":
+            os.symlink(os.path.join(sf0001, name), tables / name)
+    Tables(spark, sf0001).mail_messages.repartition(5).write.parquet(str(tables / "mail_messages.parquet"))
+    monkeypatch.setattr(jobs, "fresh_subdir", lambda root, name: str(tmp_path / name))
+    assert jobs.booking_stream(spark, str(tables)).count() > 0
+    commits = os.listdir(tmp_path / "booking-stream" / "checkpoint" / "commits")
+    assert [name for name in commits if name.isdigit()] == ["0"]
