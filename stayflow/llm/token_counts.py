@@ -14,10 +14,13 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,7 +29,11 @@ from pyspark.sql import functions as F
 WORD_START = "▁"
 #: How far the score of an unknown character lies below the worst piece's.
 UNKNOWN_PENALTY = 10.0
-WORDS_KEPT = 200_000
+#: Distinct words that a task remembers, and the length from which words are not worth it; some 150 MB at most.
+WORDS_KEPT = 1_000_000
+LONG_WORD = 40
+#: Distinct words that are segmented together when pieces are counted.
+WORDS_COUNTED = 300_000
 WORDS = re.compile(f"{WORD_START}*[^{WORD_START}\n]+|{WORD_START}+|\n+")
 
 
@@ -56,23 +63,31 @@ def split_words(text: str) -> list[str]:
 def fit_pieces(docs: DataFrame, model: bytes) -> list[tuple[str, float]]:
     """Pieces of a model with the logarithms of their probabilities in the texts of docs.
 
-    All texts are segmented by the model itself. Each piece counts once more than it occurs, so that those
-    that do not occur stay possible.
+    All texts are segmented by the model itself, each word once for all its places in many texts. Each piece
+    counts once more than it occurs, so that those that do not occur stay possible.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # under 1 MB
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         before = own.encode("\n")  # a line break ends a word, so what follows it is segmented by itself
-        found: Counter[int] = Counter()
+        found = np.zeros(own.get_piece_size(), np.int64)
+        words: Counter[str] = Counter()
+
+        def add() -> None:
+            encoded = [ids[len(before) :] for ids in own.encode(["\n" + word for word in words], num_threads=1)]
+            times = np.repeat(np.fromiter(words.values(), np.int64), [len(ids) for ids in encoded])
+            np.add.at(found, np.fromiter(chain.from_iterable(encoded), np.int64), times)
+            words.clear()
+
         for batch in batches:
-            words: Counter[str] = Counter()
             for text in batch.column("text").to_pylist():
                 words.update(split_words(text or ""))
-            for word, times in words.items():
-                for i in own.encode("\n" + word)[len(before) :]:
-                    found[i] += times
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int32()), pa.array(found.values(), pa.int64())], ["piece", "times"])
+            if len(words) >= WORDS_COUNTED:
+                add()
+        add()
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(found[used])], ["piece", "times"])
 
     counts = docs.select("text").mapInArrow(count, "piece int, times long").groupBy("piece").agg(F.sum("times").alias("times"))
     times = {row.piece: row.times for row in counts.collect()}  # a row for each piece of the vocabulary at most
@@ -94,10 +109,17 @@ class PieceCounter:
         inner = "".join(piece.lstrip(WORD_START) for piece, _ in pieces)
         if WORD_START in inner or "\n" in inner:
             raise ValueError("a piece reaches across words or lines")
-        self.known: dict[str, tuple[int, float]] = {}
+        self.known = _Known(self.word)
 
     def word(self, word: str) -> tuple[int, float]:
         best, count, done = [0.0] + [float("-inf")] * len(word), [0] * (len(word) + 1), 0
+        if self.single.issuperset(word):  # as nearly always: every place can be reached by known pieces
+            for last, (length, score) in self.automaton.iter(word):
+                last += 1
+                score += best[last - length]
+                if score > best[last]:
+                    best[last], count[last] = score, count[last - length] + 1
+            return count[-1], best[-1]
 
         def close(upto: int) -> None:
             for at in range(done + 1, upto + 1):
@@ -114,19 +136,33 @@ class PieceCounter:
         close(len(word))
         return count[-1], best[-1]
 
-    def text(self, text: str) -> tuple[int, float]:
-        """Number of pieces and total score; an empty text has none."""
-        total, score = 0, 0.0
-        for word in split_words(text):
-            found = self.known.get(word)
-            if found is None:
-                if len(self.known) >= WORDS_KEPT:
-                    self.known.clear()
-                found = self.word(word)
-                if len(word) < 40:
-                    self.known[word] = found
-            total, score = total + found[0], score + found[1]
-        return total, score
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of pieces and total score of each text; a null or empty text has none."""
+        if len(self.known) >= WORDS_KEPT:
+            self.known = _Known(self.word)
+        places, lengths = array("q"), []
+        for text in texts:
+            words = split_words(text or "")
+            places.extend(map(self.known.__getitem__, words))
+            lengths.append(len(words))
+        at, owner = np.array(places, np.int64), np.repeat(np.arange(len(texts)), lengths)
+        total = lambda values: np.bincount(owner, np.array(values)[at], len(texts))
+        return total(self.known.counts).astype(np.int64), total(self.known.scores).astype(np.float64)  # without words, they are integers
+
+
+class _Known(dict):
+    """The place of each word in the lists of counts and scores; new words are added when looked up."""
+
+    def __init__(self, segment: Callable[[str], tuple[int, float]]):
+        self.segment, self.counts, self.scores = segment, array("q"), array("d")
+
+    def __missing__(self, word: str) -> int:
+        count, score = self.segment(word)
+        self.counts.append(count)
+        self.scores.append(score)
+        if len(word) < LONG_WORD:
+            self[word] = len(self.counts) - 1
+        return len(self.counts) - 1
 
 
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
@@ -140,8 +176,7 @@ def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(shared.value)
         for batch in batches:
-            found = [counter.text(text or "") for text in batch.column("text").to_pylist()]
-            columns = [batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()), pa.array([s for _, s in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "score"])
+            counts, scores = counter.texts(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(scores)], ["doc_id", "n_tokens", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(count, "doc_id long, n_tokens long, score double")

@@ -162,6 +162,17 @@ def test_token_counts_keep_common_words_whole(spark, documents, tmp_path):
     assert got == {i: len(model.encode(t or "")) for i, t in enumerate(texts)}
 
 
+def test_token_counts_segment_each_word_once(monkeypatch):
+    segmented, word = Counter(), token_counts.PieceCounter.word
+    monkeypatch.setattr(token_counts.PieceCounter, "word", lambda self, text: segmented.update([text]) or word(self, text))
+    counter = token_counts.PieceCounter([("▁", -1.0), ("1", -2.0), ("▁1", -2.5), *((d, -3.0) for d in "023456789")])
+    text = " ".join(map(str, range(250_000)))
+    (first,), (first_score,) = counter.texts([text])
+    counts, scores = counter.texts([None, text, "", "11 é"])
+    assert counts.tolist() == [0, first, 0, 5] and scores.tolist()[:3] == [0, first_score, 0]
+    assert first == sum(len(w) + (w[0] != "1") for w in text.split()) and max(segmented.values()) == 1
+
+
 def test_secret_scan_finds_random_strings(documents):
     # All credentials here are made up for the test.
     rng = np.random.default_rng(1)
