@@ -46,9 +46,10 @@ LINK_DISTANCE = (SHARED - 2 * SIZES) / (SHARED - SIZES)
 ROUNDING = 1e-9
 
 
-def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with ``size`` bytes of text each, or one document."""
-    sizes = pc.binary_length(batch.column("text").cast(pa.binary())).fill_null(0)
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES, sizes: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with ``size`` bytes of text each, or one document; sizes has the bytes of each row if not those of its text."""
+    if sizes is None:
+        sizes = pc.binary_length(batch.column("text").cast(pa.binary())).fill_null(0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < batch.num_rows:
@@ -250,9 +251,11 @@ def close_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) ->
 
     Sets further apart tell nothing about those linked to them.
 
-    nodes has (node, doc_id) for each document. Only texts that occur in a pair are moved, each straight to
-    where it is compared. A node with many partners is compared in several parts.
+    nodes has (node, doc_id) for each document. Only texts that occur in a pair are moved, compressed: each
+    once to a place of its own, and from there to those it is compared with. A node with many partners is
+    compared in several parts.
     """
+    codec = "zstd"
 
     def distance(a: np.ndarray, b: np.ndarray) -> tuple[float, bool]:
         small, large = sorted((a, b), key=len)
@@ -261,28 +264,44 @@ def close_pairs(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, k: int) ->
         total, shared = len(small) + len(large), len(np.intersect1d(small, large, assume_unique=True))
         return 1 - shared / (total - shared), SHARED * shared >= SIZES * total
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centre = np.empty(0, np.uint64)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = []
-                for node, is_centre, shingles in zip(part.column("node").to_pylist(), part.column("is_centre").to_pylist(), shingle_sets(part.column("text"), k), strict=True):
-                    own = set_name(shingles) == node  # else another text with the same doc_id
-                    if own and is_centre:
-                        centre = shingles
-                    found.append(distance(centre, shingles) if own and not is_centre else (1.0, False))
+                texts = [(text or "").encode() for text in part.column("text").to_pylist()]
+                names = [set_name(shingles) for shingles in shingle_sets(part.column("text"), k)]
+                packed = pa.array([pa.compress(text, codec, asbytes=True) for text in texts], pa.binary())
+                yield pa.RecordBatch.from_arrays([*_longs(names, [len(text) for text in texts]), packed], ["node", "bytes", "packed"])
+
+    def sets(part: pa.RecordBatch, side: str, rows: list[int]) -> list[np.ndarray]:
+        texts, sizes = part.column(f"{side}_packed"), part.column(f"{side}_bytes")
+        return shingle_sets(pa.array([pa.decompress(texts[i].as_buffer(), sizes[i].as_py(), codec, asbytes=True) for i in rows], pa.binary()), k)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, centre = None, np.empty(0, np.uint64)
+        for batch in batches:
+            for part in slices(batch, sizes=pc.add(batch.column("a_bytes"), batch.column("b_bytes"))):
+                a = part.column("a").to_pylist()
+                new = [i for i, node in enumerate(a) if node != (a[i - 1] if i else last)]  # pairs of a node mostly follow each other
+                centres, found = dict(zip(new, sets(part, "a", new), strict=True)), []
+                for i, other in enumerate(sets(part, "b", list(range(len(a))))):
+                    centre = centres.get(i, centre)
+                    found.append(distance(centre, other))
+                last = a[-1]
                 distances, linked = (np.array(x) for x in zip(*found, strict=True))
-                rows = pa.RecordBatch.from_arrays([part.column("a"), part.column("node"), pa.array(distances), pa.array(linked)], ["a", "b", "distance", "linked"])
+                rows = pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(distances), pa.array(linked)], ["a", "b", "distance", "linked"])
                 yield rows.filter(pa.array(distances <= 3 * LINK_DISTANCE + ROUNDING))
 
-    crowds = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("long").alias("parts"))
-    members = pairs.join(crowds, "a").select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), F.col("b").alias("node"), F.lit(False).alias("is_centre"))
-    centres = crowds.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("a").alias("node"), F.lit(True).alias("is_centre"))
-    places = members.union(centres).join(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    places = staged(places, "pair-places")
-    texts = docs.select(F.col("doc_id").alias("own_id"), "text").where(_may_be_wanted(docs["doc_id"], places))
-    rows = texts.join(places, F.col("own_id").eqNullSafe(F.col("doc_id"))).select("a", "part", "node", "is_centre", "text")
-    return rows.repartition("a", "part").sortWithinPartitions("a", "part", F.desc("is_centre")).mapInArrow(compare, "a long, b long, distance double, linked boolean")
+    used = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = staged(nodes.join(used, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "wanted-texts")
+    texts = docs.where(_may_be_wanted(docs["doc_id"], wanted)).select("text").mapInArrow(pack, "node long, bytes long, packed binary")
+    texts = texts.groupBy("node").agg(F.first(F.struct("bytes", "packed")).alias("text"))  # copies and repeated ids count once
+    side = lambda s: texts.select(F.col("node").alias(s), F.col("text.bytes").alias(f"{s}_bytes"), F.col("text.packed").alias(f"{s}_packed"))
+    crowds = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / COMPARED_TOGETHER).cast("long").alias("parts")).where("parts > 1")
+    few = pairs.select("a", "b").join(crowds, "a", "left_anti").join(side("b"), "b").join(side("a"), "a")
+    members = pairs.select("a", "b").join(crowds, "a").withColumn("part", F.pmod(F.xxhash64("b"), "parts")).drop("parts").join(side("b"), "b")
+    centres = side("a").join(crowds, "a").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    many = members.join(centres, ["a", "part"]).drop("part")
+    return few.unionByName(many).mapInArrow(compare, "a long, b long, distance double, linked boolean")
 
 
 def _may_be_wanted(doc_id: Column, wanted: DataFrame) -> Column:

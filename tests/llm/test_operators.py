@@ -68,6 +68,23 @@ def test_similar_documents_linked_through_others_only(documents, words):
     assert got == dict(enumerate(group))
 
 
+def test_compared_texts_move_once_to_their_own_place(spark, documents, words, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMPARED_TOGETHER", 4)  # the first text has more partners
+    texts = [words(100), *(words(100 - n) + f" end{n}" for n in range(1, 12)), words(100, "z"), words(100, "z") + " end"]
+    docs = documents([*texts, *texts[:3]], ids=[*range(len(texts)), 0, 1, None])
+    nodes = jaccard_join.summarise(docs, 5).where("kind = 0").selectExpr("a AS doc_id", "b AS node")
+    name = {r.doc_id: r.node for r in nodes.collect() if r.doc_id is not None}
+    expected = [(0, n) for n in range(1, 12)] + [(12, 13)]
+    pairs = spark.createDataFrame([(name[a], name[b]) for a, b in [*expected, (0, 12)]], "a long, b long")
+    close = jaccard_join.close_pairs(pairs, docs, nodes, 5)
+    sets = [shingles(t) for t in texts]
+    distance = {(name[a], name[b]): round(1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b]), 9) for a, b in expected}
+    rows = close.collect()
+    assert len(rows) == len(expected) and {(r.a, r.b): round(r.distance, 9) for r in rows} == distance
+    moved = [line for line in close._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Repartition" in line]
+    assert not moved and "packed" in close._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_mix_meets_targets_and_repeats(documents, words):
     sources = [None if i % 10 == 9 else f"s{i % 7}" for i in range(600)]
     docs = documents([None if i % 50 == 0 else words(5 + i % 20) for i in range(600)], sources=sources)
